@@ -67,18 +67,23 @@ def _kind_is(kind: int) -> Column:
     return F.col("kind") == F.lit(kind)
 
 
-def daily_network_stats(rows: DataFrame) -> DataFrame:
-    """Per arrival day: events per kind, distinct ``npub`` per kind, daily active users.
+def network_partials(rows: DataFrame, day: Column | None = None) -> DataFrame:
+    """Per (arrival day, npub): counts per tracked kind and of all rows.
 
-    Two aggregation steps instead of six ``count(distinct)``: first per (day, npub)
-    with per-kind counts (combined map-side, so a spam account is one row per map
-    task), then per day, where a user counts for a kind when their count is above
-    zero.  This avoids the row-multiplying expand of several distinct aggregates.
+    The first of the two aggregation steps of the daily statistics; it combines
+    map-side, so a spam account becomes one row per map task.  Streaming keeps
+    these rows as its state.
     """
-    per_user = rows.groupBy(F.to_date("received_at").alias("activity_date"), F.col("npub")).agg(
+    day = F.to_date("received_at") if day is None else day
+    return rows.groupBy(day.alias("activity_date"), F.col("npub")).agg(
         *[F.count_if(_kind_is(k)).alias(f"c{k}") for k in sorted({k for _, k in NETWORK_COUNTS})],
         F.count(F.lit(1)).alias("c_all"),
     )
+
+
+def network_from_partials(per_user: DataFrame) -> DataFrame:
+    """Per day from the per-user partials: a user counts for a kind when their count
+    is above zero, and towards daily active users when the user is known."""
     has_user = F.col("npub").isNotNull()
     out = per_user.groupBy("activity_date").agg(
         *[F.sum(f"c{k}").alias(name) for name, k in NETWORK_COUNTS],
@@ -89,23 +94,33 @@ def daily_network_stats(rows: DataFrame) -> DataFrame:
     return out.withColumn("total_zap_events", F.col("zaps")).select(*NETWORK_COLUMNS)
 
 
+def daily_network_stats(rows: DataFrame) -> DataFrame:
+    """Per arrival day: events per kind, distinct ``npub`` per kind, daily active users.
+
+    Two aggregation steps instead of six ``count(distinct)``: first per (day, npub)
+    with per-kind counts, then per day.  This avoids the row-multiplying expand of
+    several distinct aggregates.
+    """
+    return network_from_partials(network_partials(rows))
+
+
 def network_daily_stats(flat: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     """Daily network statistics for arrivals in the lookback window, newest day first."""
     rows = received_since(flat, window_start(as_of, lookback_days))
     return daily_network_stats(rows).orderBy(F.col("activity_date").desc())
 
 
-def activity_counts(rows: DataFrame) -> DataFrame:
-    """Per (user, creation day) counts of the six tracked kinds and the weighted score.
-
-    The user is ``coalesce(npub, pubkey)``.  A null user or day still yields its
-    (null-keyed) row, with every count and the score forced to 0, so the data tests
-    can see it.
-    """
+def activity_partials(rows: DataFrame) -> DataFrame:
+    """Per (user, creation day) counts of the six tracked kinds; the user is
+    ``coalesce(npub, pubkey)``.  Streaming keeps these rows as its state."""
     tracked = rows.where(F.col("kind").isin(list(ACTIVITY_WEIGHTS)))
-    grouped = tracked.groupBy(
+    return tracked.groupBy(
         F.coalesce("npub", "pubkey").alias("npub"), F.to_date("created_at").alias("activity_date")
     ).agg(*[F.count_if(_kind_is(k)).alias(name) for name, k in ACTIVITY_COUNTS])
+
+
+def activity_from_partials(grouped: DataFrame) -> DataFrame:
+    """Adds the weighted score; a null user or day keeps its row with zero counts."""
     keyed = F.col("npub").isNotNull() & F.col("activity_date").isNotNull()
     zeroed = [F.when(keyed, F.col(name)).otherwise(F.lit(0).cast("bigint")).alias(name) for name, _ in ACTIVITY_COUNTS]
     out = grouped.select("npub", "activity_date", *zeroed)
@@ -113,6 +128,15 @@ def activity_counts(rows: DataFrame) -> DataFrame:
     return out.withColumn("activity_score", score.cast("bigint"))
 
 
+def activity_counts(rows: DataFrame) -> DataFrame:
+    """Per (user, creation day) counts of the six tracked kinds and the weighted score.
+
+    A null user or day still yields its (null-keyed) row, with every count and the
+    score forced to 0, so the data tests can see it.
+    """
+    return activity_from_partials(activity_partials(rows))
+
+
 def user_activity(flat: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     """Per-user daily activity for events that arrived in the lookback window.
 

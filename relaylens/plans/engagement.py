@@ -42,12 +42,11 @@ def notes_of(rows: DataFrame, preview_chars: int) -> DataFrame:
     )
 
 
-def note_metrics(rows: DataFrame, kinds: dict[str, int], with_amounts: bool) -> DataFrame:
-    """Per credited note: credit counts and distinct crediting users per kind.
+def credit_partials(rows: DataFrame, kinds: dict[str, int], with_amounts: bool) -> DataFrame:
+    """Per (credited note, kind, crediting user): number of credits and zapped msats.
 
-    First aggregated per (note, kind, user), which spreads a viral note over its
-    many users and combines map-side, then per note, where the distinct count is
-    the number of non-null users with a credit.
+    The first of two aggregation steps; it spreads a viral note over its many users
+    and combines map-side.  Streaming keeps these rows as its state.
     """
     keep = ["kind", "npub"]
     if with_amounts:
@@ -57,7 +56,12 @@ def note_metrics(rows: DataFrame, kinds: dict[str, int], with_amounts: bool) ->
     per_user_aggs = [F.count(F.lit(1)).alias("n")]
     if with_amounts:
         per_user_aggs.append(F.sum("msats").alias("msats"))
-    per_user = credits.groupBy("note_id", "kind", "npub").agg(*per_user_aggs)
+    return credits.groupBy("note_id", "kind", "npub").agg(*per_user_aggs)
+
+
+def metrics_from_partials(per_user: DataFrame, kinds: dict[str, int], with_amounts: bool) -> DataFrame:
+    """Per credited note: credit counts and distinct crediting users per kind (the
+    number of non-null users with a credit)."""
     aggs: list[Column] = []
     for label, kind in kinds.items():
         is_kind = F.col("kind") == kind
@@ -68,19 +72,24 @@ def note_metrics(rows: DataFrame, kinds: dict[str, int], with_amounts: bool) ->
     return per_user.groupBy("note_id").agg(*aggs)
 
 
-def engagement(rows: DataFrame) -> DataFrame:
-    """Per note row: reactions, reposts, zaps with amounts, replies, distinct users, score.
+def note_metrics(rows: DataFrame, kinds: dict[str, int], with_amounts: bool) -> DataFrame:
+    """Per credited note: credit counts and distinct crediting users per kind."""
+    return metrics_from_partials(credit_partials(rows, kinds, with_amounts), kinds, with_amounts)
+
+
+
+def engagement_from(notes: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Joins note rows with their metrics and scores them.
 
     Score = reactions + 3 reposts + 2 replies + zaps + 0.1 point per sat, computed
     exactly in ten-thousandths of a point; rows with a score above zero are kept,
     highest first.  Notes without any credit score zero, so the join is inner.
     """
-    metrics = note_metrics(rows, _CREDIT_KINDS, with_amounts=True)
     w = ENGAGEMENT_WEIGHTS
     counts = sum(F.col(f"{k}_n") * F.lit(w[k]) for k in ("reaction", "repost", "reply", "zap"))
     # One point per 10,000 msats (0.1 point per sat).
     units = counts.cast("decimal(38,0)") * F.lit(10000) + F.col("msats")
-    joined = notes_of(rows, 280).join(metrics, "note_id")
+    joined = notes.join(metrics, "note_id")
     out = joined.where(units > 0).select(
         "note_id", "author_npub", "author_pubkey", "published_at", "published_date", "content_preview",
         F.col("reaction_n").alias("reaction_count"),
@@ -98,6 +107,11 @@ def engagement(rows: DataFrame) -> DataFrame:
     return out.orderBy(F.col("engagement_score").desc())
 
 
+def engagement(rows: DataFrame) -> DataFrame:
+    """Per note row: reactions, reposts, zaps with amounts, replies, distinct users, score."""
+    return engagement_from(notes_of(rows, 280), note_metrics(rows, _CREDIT_KINDS, with_amounts=True))
+
+
 def content_engagement(flat: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     """Engagement of notes that arrived in the window, from interactions that did too.
 

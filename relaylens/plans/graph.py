@@ -340,7 +340,7 @@ s AS (SELECT *, lag(cur) OVER (PARTITION BY npub ORDER BY created_at ASC NULLS F
 d AS (SELECT CAST(created_at AS DATE) AS date, npub AS follower, unnest({old}) AS v, {new} AS other
       FROM s WHERE prev IS NOT NULL)
 SELECT date, v AS npub, count(*) AS {count_name},
-       list_sort(list_distinct(list(follower) FILTER (WHERE follower IS NOT NULL))) AS {by_name}
+       coalesce(list_sort(list_distinct(list(follower) FILTER (WHERE follower IS NOT NULL))), []::VARCHAR[]) AS {by_name}
 FROM d
 WHERE v IS NOT NULL AND NOT list_contains(other, v) AND NOT list_bool_or(list_transform(other, lambda o: o IS NULL))
 GROUP BY ALL
