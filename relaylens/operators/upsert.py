@@ -43,6 +43,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored table read with its declared schema; a table with no rows (or none
+    written yet) reads as empty instead of failing schema inference."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return functools.reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
@@ -67,7 +75,7 @@ def replace_rows(
         replaced_keys = new_rows.select(*keys, partition_col)
     replaced_keys = replaced_keys.select(*keys, partition_col).distinct()
     if table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select(*columns)
+        stored = read_table(spark, table_path, new_rows.schema).select(*columns)
         touched = replaced_keys.select(partition_col).distinct()
         in_touched = stored.join(touched, _null_safe_on(stored, touched, [partition_col]), "left_semi")
         kept = in_touched.join(replaced_keys, _null_safe_on(in_touched, replaced_keys, keys), "left_anti")
@@ -76,7 +84,7 @@ def replace_rows(
         merged = new_rows
     merged.write.mode("overwrite").parquet(staging_path)
     (
-        spark.read.parquet(staging_path)
+        spark.read.schema(new_rows.schema).parquet(staging_path)
         .select(*columns)
         .repartition(partition_col)
         .write.mode("overwrite")

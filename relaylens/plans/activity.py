@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relaylens.functions.sketches import DEFAULT_LG_K, approx_distinct
 from relaylens.operators.flatten import flatten_events, received_since, window_start
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
 from relaylens.schemas import (
@@ -245,25 +246,24 @@ def user_cohort_retention(flat: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Deliveries and a HyperLogLog++ estimate of distinct users per arrival day.
+def approx_daily_active_users(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Deliveries and a sketched estimate of distinct users per arrival day.
 
     Sketches merge map-side, so cost does not depend on how skewed the users are.
-    ``rsd`` 0.01 keeps the estimate well inside a 5% relative error.
     """
     user = F.coalesce("npub", "pubkey")
     return flat.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct(user, rsd).cast("double").alias("est_users"),
+        approx_distinct(user, lg_k).alias("est_users"),
     )
 
 
-def approx_network_daily_stats(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_network_daily_stats(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Whole-log daily network statistics with exact counts and sketched distinct users."""
 
     def est(kind: int | None) -> Column:
         value = F.col("npub") if kind is None else F.when(_kind_is(kind), F.col("npub"))
-        return F.approx_count_distinct(value, rsd).cast("double")
+        return approx_distinct(value, lg_k)
 
     return flat.groupBy(F.to_date("received_at").alias("activity_date")).agg(
         F.count(F.lit(1)).alias("total_events"),

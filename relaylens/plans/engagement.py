@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaylens.functions.scores import rounded_ratio
+from relaylens.functions.sketches import DEFAULT_LG_K, approx_distinct
 from relaylens.functions.zaps import positional_amount_msats, zap_request_json
 from relaylens.operators.credits import e_credits
 from relaylens.operators.dedup import first_copy_per_id
@@ -235,12 +236,12 @@ def orphan_references(flat: DataFrame) -> DataFrame:
     return per_target.join(known, "target_note_id", "left_anti")
 
 
-def approx_unique_reactors(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_reactors(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per reacted note: exact reaction credits and a sketched count of distinct reactors."""
     credits = e_credits(flat, [KIND_REACTION], ["npub"])
     return credits.groupBy("note_id").agg(
         F.count(F.lit(1)).alias("reactions"),
-        F.approx_count_distinct("npub", rsd).cast("double").alias("est_reactors"),
+        approx_distinct("npub", lg_k).alias("est_reactors"),
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relaylens.operators.flatten import flatten_events
-from relaylens.operators.upsert import BUCKET, bucket_of, replace_rows
+from relaylens.operators.upsert import BUCKET, bucket_of, read_table, replace_rows
 from relaylens.plans.activity import (
     _AS_OF,
     NETWORK_COLUMNS,
@@ -71,6 +71,10 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def _empty_flat(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], FLAT_SCHEMA)
+
+
 def _staging(root: str, batch_id: int) -> str:
     return os.path.join(root, "_staging", f"batch={batch_id}")
 
@@ -93,28 +97,33 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # First-copy deduplication within a 72-hour window.
 
-_KEPT_STATE = "last_kept timestamp"
+# Arrival time of the last kept copy, in microseconds since the epoch (a plain
+# number, so no time-zone conversion applies between the JVM and Python).
+_KEPT_STATE = "last_kept_us long"
 
 
 def _keep_first_copies(window: pd.Timedelta):
+    window_us = int(window / pd.Timedelta(microseconds=1))
+
     def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(["received_at", "raw_payload"], kind="mergesort", na_position="first")
-        last = pd.Timestamp(state.get[0]) if state.exists else None
+        # The session clock is UTC, so the naive timestamps here are UTC instants.
+        arrivals = rows["received_at"].astype("datetime64[us]").astype("int64").tolist()
+        last = state.get[0] if state.exists else None
         keep_mask = []
-        for t in rows["received_at"]:
-            t = pd.Timestamp(t)
-            if last is None or t - last > window:
+        for t in arrivals:
+            if last is None or t - last > window_us:
                 keep_mask.append(True)
                 last = t
             else:
                 keep_mask.append(False)
         yield rows[keep_mask]
-        state.update((last.to_pydatetime(),))
-        expires_ms = int((last + window).timestamp() * 1000)
+        state.update((last,))
+        expires_ms = (last + window_us) // 1000
         if expires_ms > state.getCurrentWatermarkMs():
             state.setTimeoutTimestamp(expires_ms)
         else:
@@ -175,7 +184,7 @@ def start_network_daily_stats(raw_stream: DataFrame, root: str, checkpoint: str,
         replace_rows(rows, partials_path, ["activity_date", "npub"], "activity_date", _staging(root, batch_id))
         spark = batch.sparkSession
         days = rows.select("activity_date").distinct()
-        stored = spark.read.parquet(partials_path).join(days, "activity_date", "left_semi")
+        stored = read_table(spark, partials_path, rows.schema).join(days, "activity_date", "left_semi")
         replace_rows(network_from_partials(stored), stats_path, ["activity_date"], "activity_date", _staging(root, batch_id))
 
     writer = _writer(partials, checkpoint, "update").foreachBatch(refresh)
@@ -183,7 +192,8 @@ def start_network_daily_stats(raw_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_network_daily_stats(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "network_daily_stats")).select(*NETWORK_COLUMNS)
+    schema = network_from_partials(network_partials(_empty_flat(spark))).schema
+    return read_table(spark, os.path.join(root, "network_daily_stats"), schema).select(*NETWORK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------
@@ -205,7 +215,8 @@ def start_user_activity(raw_stream: DataFrame, root: str, checkpoint: str, avail
 
 
 def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
-    return activity_from_partials(spark.read.parquet(os.path.join(root, "user_activity_counts")))
+    schema = activity_partials(_empty_flat(spark)).schema
+    return activity_from_partials(read_table(spark, os.path.join(root, "user_activity_counts"), schema))
 
 
 # ---------------------------------------------------------------------------------
@@ -244,7 +255,8 @@ def start_latest_profiles(raw_stream: DataFrame, root: str, checkpoint: str, buc
 
 
 def read_latest_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "latest_profiles")).select(*PROFILE_COLUMNS)
+    schema = profile_rows(newest_profile_state(_empty_flat(spark)), DEFAULT_BUCKETS).schema
+    return read_table(spark, os.path.join(root, "latest_profiles"), schema).select(*PROFILE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------
@@ -276,8 +288,10 @@ def start_content_engagement(raw_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_content_engagement(spark: SparkSession, root: str) -> DataFrame:
-    notes = spark.read.parquet(os.path.join(root, "notes"))
-    credits = spark.read.parquet(os.path.join(root, "note_credits")).drop(BUCKET)
+    empty = _empty_flat(spark)
+    notes = read_table(spark, os.path.join(root, "notes"), notes_of(empty, 280).schema)
+    credits_schema = credit_partials(empty, _CREDIT_KINDS, with_amounts=True).withColumn(BUCKET, F.lit(0)).schema
+    credits = read_table(spark, os.path.join(root, "note_credits"), credits_schema).drop(BUCKET)
     return engagement_from(notes, metrics_from_partials(credits, _CREDIT_KINDS, with_amounts=True))
 
 
@@ -299,7 +313,7 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(os.path.join(history, f"batch={batch_id}"))
-        stored = spark.read.parquet(history).select(*FLAT_COLUMNS)
+        stored = read_table(spark, history, FLAT_SCHEMA).select(*FLAT_COLUMNS)
         touched = batch.select("npub").distinct()
         mine = stored.join(touched, stored["npub"].eqNullSafe(touched["npub"]), "left_semi")
         rows = _list_changes(mine, None, added=False).withColumn(BUCKET, bucket_of("follower", buckets=buckets))
@@ -311,7 +325,9 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
 
 
 def read_unfollows(spark: SparkSession, root: str) -> DataFrame:
-    return _changes_per_key(spark.read.parquet(os.path.join(root, "unfollow_changes")).drop(BUCKET), "unfollows", "unfollowed_by")
+    schema = _list_changes(_empty_flat(spark), None, added=False).withColumn(BUCKET, F.lit(0)).schema
+    changes = read_table(spark, os.path.join(root, "unfollow_changes"), schema).drop(BUCKET)
+    return _changes_per_key(changes, "unfollows", "unfollowed_by")
 
 
 # ---------------------------------------------------------------------------------
