@@ -342,7 +342,8 @@ d AS (SELECT CAST(created_at AS DATE) AS date, npub AS follower, unnest({old}) A
 SELECT date, v AS npub, count(*) AS {count_name},
        coalesce(list_sort(list_distinct(list(follower) FILTER (WHERE follower IS NOT NULL))), []::VARCHAR[]) AS {by_name}
 FROM d
-WHERE v IS NOT NULL AND NOT list_contains(other, v) AND NOT list_bool_or(list_transform(other, lambda o: o IS NULL))
+WHERE v IS NOT NULL AND NOT list_contains(other, v)
+  AND NOT coalesce(list_bool_or(list_transform(other, lambda o: o IS NULL)), false)
 GROUP BY ALL
 """
 
