@@ -183,11 +183,22 @@ def run_load_events_full_refresh_late(spark: SparkSession, tables_dir: str, as_o
     return load_full(flatten_events(union_raw), path, as_of, lookback_days)
 
 
-def run_warehouse_build(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def run_warehouse_build(spark: SparkSession, tables_dir: str, as_of=None, fail_on_test: bool = False) -> DataFrame:
+    """The whole build over a folder of tables; returns the data-test rows.
+
+    A failed test is reported in the log (and in the returned rows' ``passed``);
+    pass ``fail_on_test=True`` to make the run raise instead, as a scheduled
+    pipeline that must stop on bad data would.
+    """
     use_utc(spark)
     raw = read_raw(spark, tables_dir)
     as_of = resolve_as_of(raw, as_of)
-    return warehouse_build(raw, as_of, run_folder(spark, "warehouse"))
+    audit = warehouse_build(raw, as_of, run_folder(spark, "warehouse"), fail_on_test=fail_on_test)
+    try:
+        quality.raise_on_failure(audit)
+    except quality.DataTestFailure as failure:
+        log.error("warehouse build finished with failed data tests: %s", failure)
+    return audit
 
 
 VALIDATE_AND_QUARANTINE_SQL = f"""

@@ -3,8 +3,10 @@
 Every job reads the raw log as a stream, keeps its progress in a checkpoint, and
 writes to a sink that stays exactly-once across restarts:
 
-* ``ingest`` and ``first_copies`` append to Parquet through the file sink, whose
-  commit log ignores files from a batch that did not commit;
+* ``ingest`` appends to Parquet through the file sink, whose commit log ignores
+  files from a batch that did not commit;
+* ``first_copies`` writes one folder per micro-batch and keeps each id's last
+  kept arrival as a day-partitioned state table (overwritten on replay);
 * the marts keep the first of their two aggregation steps as streaming state
   (update mode), and each micro-batch replaces the changed keys in a stored
   table (``replace_rows``).  Update mode emits the full current value of a key,
@@ -19,16 +21,13 @@ everything available (``availableNow``) and return the stored result read back.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relaylens.operators.flatten import flatten_events
-from relaylens.operators.upsert import BUCKET, bucket_of, read_table, replace_rows
+from relaylens.operators.dedup import first_per_key
+from relaylens.operators.upsert import BUCKET, bucket_of, read_table, remove_own_folder, replace_rows
 from relaylens.plans.activity import (
     _AS_OF,
     NETWORK_COLUMNS,
@@ -51,7 +50,7 @@ from relaylens.plans.graph import UNFOLLOWS_DAILY_SQL, _changes_per_key, _list_c
 from relaylens.plans.ingest import FLAT_EVENTS_SQL
 from relaylens.plans.profiles import LATEST_PROFILES_SQL, PROFILE_COLUMNS, parse_profiles, user_key
 from relaylens.schemas import FLAT_COLUMNS, FLAT_SCHEMA, KIND_CONTACTS, KIND_PROFILE
-from relaylens.session import run_folder, use_utc
+from relaylens.session import run_folder, use_utc, work_dir
 from relaylens.streaming.source import read_raw_stream
 
 # Hash buckets of the stored tables keyed by user or note; a micro-batch rewrites
@@ -97,70 +96,92 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # First-copy deduplication within a 72-hour window.
 
-# Arrival time of the last kept copy, in microseconds since the epoch (a plain
-# number, so no time-zone conversion applies between the JVM and Python).
-_KEPT_STATE = "last_kept_us long"
+_KEPT_SCHEMA = "id string, last_kept timestamp, kept_day date"
 
 
-def _keep_first_copies(window: pd.Timedelta):
-    window_us = int(window / pd.Timedelta(microseconds=1))
+def next_copies(rows: DataFrame, bounds: DataFrame, window: str) -> DataFrame:
+    """Per id, the earliest arrival more than ``window`` after the id's bound (or the
+    earliest arrival at all when the id has no bound): ``id, received_at``."""
+    joined = rows.select("id", "received_at").join(bounds, "id", "left")
+    later = F.col("bound").isNull() | (F.col("received_at") > F.col("bound") + F.expr(f"INTERVAL {window}"))
+    return joined.where(later).groupBy("id").agg(F.min("received_at").alias("received_at"))
 
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_at", "raw_payload"], kind="mergesort", na_position="first")
-        # The session clock is UTC, so the naive timestamps here are UTC instants.
-        arrivals = rows["received_at"].astype("datetime64[us]").astype("int64").tolist()
-        last = state.get[0] if state.exists else None
-        keep_mask = []
-        for t in arrivals:
-            if last is None or t - last > window_us:
-                keep_mask.append(True)
-                last = t
-            else:
-                keep_mask.append(False)
-        yield rows[keep_mask]
-        state.update((last,))
-        expires_ms = (last + window_us) // 1000
-        if expires_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expires_ms)
-        else:
-            state.remove()
-
-    return keep
-
-
-def first_copies(flat_stream: DataFrame, window_hours: int = 72) -> DataFrame:
-    """Passes each event on once per window: a copy is dropped when a kept copy of the
-    same id arrived at most ``window_hours`` earlier.  Rows without an id all pass.
-
-    The state per id is the arrival time of its last kept copy; a watermark of the
-    same length on ``received_at`` expires it, so state holds only ids seen within
-    the window.  Input is expected in arrival order across micro-batches.
+
+def first_copies_of_batch(rows: DataFrame, prior: DataFrame, window_hours: int = 72) -> DataFrame:
+    """The kept rows of one batch: per id, follow the chain of kept arrivals (each
+    more than ``window_hours`` after the previous kept one, starting from ``prior``'s
+    ``last_kept``); at each kept instant the row with the smallest payload.  Rows
+    without an id all pass.
+
+    Each round is one join and one ``min`` aggregate, combined map-side, so an id
+    with a huge number of copies never gathers in one task.  The rounds stop when
+    no id has a further kept copy (the longest chain in the batch, usually 1 or 2).
     """
-    window = pd.Timedelta(hours=window_hours)
-    keyed = flat_stream.where(F.col("id").isNotNull()).withWatermark("received_at", f"{window_hours} hours")
-    kept = keyed.groupBy("id").applyInPandasWithState(
-        _keep_first_copies(window),
-        outputStructType=FLAT_SCHEMA,
-        stateStructType=_KEPT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return kept.select(*FLAT_COLUMNS).unionByName(flat_stream.where(F.col("id").isNull()).select(*FLAT_COLUMNS))
+    window = f"{window_hours} HOURS"
+    keyed = rows.where(F.col("id").isNotNull())
+    bounds = prior.select("id", F.col("last_kept").alias("bound"))
+    kept_times = None
+    while True:
+        step = _materialise(next_copies(keyed, bounds, window))
+        if step.isEmpty():
+            break
+        kept_times = step if kept_times is None else kept_times.unionByName(step)
+        bounds = step.select("id", F.col("received_at").alias("bound"))
+    if kept_times is None:
+        return rows.where(F.col("id").isNull())
+    at_kept = keyed.join(kept_times, ["id", "received_at"], "left_semi")
+    firsts = first_per_key(at_kept, ["id", "received_at"], [F.col("raw_payload")])
+    return firsts.select(*FLAT_COLUMNS).unionByName(rows.where(F.col("id").isNull()).select(*FLAT_COLUMNS))
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Cuts the lineage of one round with a reliable checkpoint in the shared folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str, window_hours: int = 72, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Appends the kept copies to a Parquet table.
-
-    The sink is not partitioned: Spark's file sink fails to partition rows coming
-    straight from a pandas stateful operator.
+    """Appends the kept copies of each micro-batch to ``table_path`` (one folder per
+    batch) and records each id's last kept arrival in a state table beside it.
+
+    The state is bounded by a watermark on ``received_at``: a batch reads only the
+    state of days within ``window_hours`` of its earliest arrival (partition
+    pruning by ``kept_day``).  A batch reads only state written by earlier batches
+    and overwrites its own folders, so a replayed batch writes the same rows.
+    Input is expected in arrival order across micro-batches.
     """
-    out = first_copies(flatten_events(raw_stream).select(*FLAT_COLUMNS), window_hours)
-    writer = _writer(out, checkpoint).format("parquet")
-    return _trigger(writer, available_now, interval).start(table_path)
+    state_path = table_path.rstrip("/") + "_state"
+    flat = flatten_events(raw_stream).select(*FLAT_COLUMNS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staged = os.path.join(os.path.dirname(state_path), "_staging", f"first-copies-{batch_id}")
+        batch.write.mode("overwrite").parquet(staged)
+        rows = spark.read.schema(FLAT_SCHEMA).parquet(staged)
+        earliest = rows.agg(F.min("received_at")).first()[0]
+        if earliest is None:
+            return
+        horizon = F.lit(earliest) - F.expr(f"INTERVAL {window_hours} HOURS")
+        state = read_table(spark, state_path, _KEPT_SCHEMA + ", batch long")
+        prior = (
+            state.where((F.col("kept_day") >= F.to_date(horizon)) & (F.col("batch") < batch_id))
+            .groupBy("id")
+            .agg(F.max("last_kept").alias("last_kept"))
+        )
+        kept = first_copies_of_batch(rows, prior, window_hours)
+        kept.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+        written = spark.read.schema(FLAT_SCHEMA).parquet(os.path.join(table_path, f"batch={batch_id}"))
+        delta = written.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("received_at").alias("last_kept"))
+        (
+            delta.select("id", "last_kept", F.to_date("last_kept").alias("kept_day"))
+            .write.mode("overwrite")
+            .partitionBy("kept_day")
+            .parquet(os.path.join(state_path, f"batch={batch_id}"))
+        )
+        remove_own_folder(spark, staged)
+
+    writer = _writer(flat, checkpoint).foreachBatch(process)
+    return _trigger(writer, available_now, interval).start()
 
 
 # ---------------------------------------------------------------------------------
