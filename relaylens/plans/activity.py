@@ -201,21 +201,22 @@ def rolling_active_users(flat: DataFrame) -> DataFrame:
     nxt = F.lead("day").over(Window.partitionBy("user").orderBy("day"))
     pairs = pairs.withColumn("next_day", nxt)
 
-    def interval_deltas(width: int, name: str) -> DataFrame:
+    def interval_ends(width: int, name: str) -> list[Column]:
         end = F.least(F.date_add("day", width), F.coalesce("next_day", F.date_add("day", width)))
-        return pairs.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("day").alias("d"), F.lit(1).alias("v")),
-                    F.struct(end.alias("d"), F.lit(-1).alias("v")),
-                )
-            ).alias("e")
-        ).select(F.col("e.d").alias("day"), F.lit(name).alias("metric"), F.col("e.v").alias("v"))
-
-    deltas = interval_deltas(1, "dau").unionByName(interval_deltas(7, "wau")).unionByName(interval_deltas(30, "mau"))
+        return [
+            F.struct(F.col("day").alias("d"), F.lit(name).alias("metric"), F.lit(1).alias("v")),
+            F.struct(end.alias("d"), F.lit(name).alias("metric"), F.lit(-1).alias("v")),
+        ]
+
+    # All three widths from one pass over the (user, day) pairs.
+    ends = interval_ends(1, "dau") + interval_ends(7, "wau") + interval_ends(30, "mau")
+    deltas = pairs.select(F.explode(F.array(*ends)).alias("e")).select(
+        F.col("e.d").alias("day"), F.col("e.metric").alias("metric"), F.col("e.v").alias("v")
+    )
     per_day = deltas.groupBy("day").pivot("metric", ["dau", "wau", "mau"]).agg(F.sum("v"))
     span = flat.agg(F.min(F.to_date("received_at")).alias("lo"), F.max(F.to_date("received_at")).alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    # A running sum over the calendar: one row per day, so the single window partition stays small.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = calendar.join(per_day, "day", "left")
     return joined.select(
