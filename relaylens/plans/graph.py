@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.tags import present_tag_values, tag_values, tags_named
@@ -10,6 +10,7 @@ from relaylens.operators.dedup import first_copy_per_id, latest_per_key
 from relaylens.operators.flatten import flatten_events, received_since, window_start
 from relaylens.operators.graph import bfs_hops, pagerank, resolve_roots
 from relaylens.operators.listdiff import added_values, dropped_values, with_previous
+from relaylens.operators.sequence import sequence_number
 from relaylens.plans.engagement import content_engagement_dedup
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
 from relaylens.schemas import KIND_CONTACTS, KIND_NOTE
@@ -177,13 +178,16 @@ def social_graph_history(flat: DataFrame) -> DataFrame:
     rows = first_copy_per_id(flat.where(F.col("kind") == KIND_CONTACTS)).where(
         F.col("npub").isNotNull() & F.col("created_at").isNotNull()
     )
-    seq = F.row_number().over(Window.partitionBy("npub").orderBy("created_at", "id"))
-    lists = rows.select("npub", "id", "created_at", present_tag_values(F.col("tags"), "p").alias("keys")).withColumn(
-        "seq", seq
+    lists = sequence_number(
+        rows.select("npub", "id", "created_at", present_tag_values(F.col("tags"), "p").alias("keys")),
+        ["npub"],
+        [F.col("created_at"), F.col("id")],
+        "seq",
     )
     members = lists.select("npub", "seq", F.explode(F.array_distinct("keys")).alias("key"))
-    run = F.col("seq") - F.row_number().over(Window.partitionBy("npub", "key").orderBy("seq"))
-    runs = members.withColumn("run", run).groupBy("npub", "key", "run").agg(
+    member_seq = sequence_number(members, ["npub", "key"], [F.col("seq")], "member_seq")
+    run = F.col("seq") - F.col("member_seq")
+    runs = member_seq.withColumn("run", run).groupBy("npub", "key", "run").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     starts = lists.select("npub", F.col("seq").alias("first_seq"), F.col("created_at").alias("valid_from"), F.col("id").alias("source_event_id"))

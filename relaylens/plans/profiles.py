@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.profile import PROFILE_FIELDS, parse_content, profile_columns, profile_field
 from relaylens.operators.dedup import first_copy_per_id, latest_per_key
 from relaylens.operators.flatten import flatten_events
+from relaylens.operators.sequence import with_previous_value
 from relaylens.plans.graph import follower_counts, follows, latest_contact_lists
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
 from relaylens.schemas import KIND_PROFILE
@@ -134,9 +135,9 @@ def profile_history(flat: DataFrame) -> DataFrame:
     events = first_copy_per_id(flat.where(F.col("kind") == KIND_PROFILE)).where(user_key().isNotNull())
     username = F.coalesce(profile_field(parse_content(F.col("content")), PROFILE_FIELDS["username"]), F.lit(""))
     rows = events.select(user_key().alias("user_key"), F.col("id").alias("event_id"), "created_at", username.alias("username"))
-    w = Window.partitionBy("user_key").orderBy(F.col("created_at").asc_nulls_first(), F.col("event_id").asc())
-    prev = F.lag("username").over(w)
-    return rows.withColumn("previous_username", prev).withColumn(
+    order = [F.col("created_at").asc_nulls_first(), F.col("event_id").asc()]
+    with_prev = with_previous_value(rows, ["user_key"], order, "username", "previous_username")
+    return with_prev.withColumn(
         "name_changed", F.coalesce(F.col("previous_username") != F.col("username"), F.lit(False))
     )
 
