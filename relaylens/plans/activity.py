@@ -281,7 +281,7 @@ def approx_network_daily_stats(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> Dat
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact jobs, over views named after the tables.
 
-_AS_OF = "(SELECT max(ingestion_date) FROM relay_events)"
+AS_OF_SQL = "(SELECT max(ingestion_date) FROM relay_events)"
 
 NETWORK_DAILY_STATS_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL})
@@ -301,7 +301,7 @@ SELECT CAST(received_at AS DATE) AS activity_date,
   count(DISTINCT npub) AS daily_active_users,
   CAST(count_if(kind = 9735) AS BIGINT) AS total_zap_events
 FROM flat
-WHERE CAST(received_at AS DATE) >= {_AS_OF} - 3
+WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 3
 GROUP BY 1 ORDER BY 1 DESC
 """
 
@@ -327,7 +327,7 @@ FROM (SELECT *, npub IS NOT NULL AND activity_date IS NOT NULL AS k FROM agg)
 
 USER_ACTIVITY_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 3),
+src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 3),
 agg AS ({_ACTIVITY_SELECT})
 {_ACTIVITY_OUTER}
 """
@@ -338,7 +338,7 @@ src AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id
                                  ORDER BY ingestion_date DESC, received_at DESC, raw_payload DESC) AS rn
-    FROM flat WHERE ingestion_date >= {_AS_OF} - 3) WHERE rn = 1),
+    FROM flat WHERE ingestion_date >= {AS_OF_SQL} - 3) WHERE rn = 1),
 agg AS ({_ACTIVITY_SELECT})
 {_ACTIVITY_OUTER}
 """
@@ -347,14 +347,14 @@ TOP_ACTIVE_USERS_SQL = f"""
 WITH ua AS ({USER_ACTIVITY_SQL})
 SELECT npub, CAST(sum(activity_score) AS BIGINT) AS total_activity_score,
        CAST(sum(notes_published) AS BIGINT) AS total_notes, CAST(sum(zaps_sent_count) AS BIGINT) AS total_zaps
-FROM ua WHERE activity_date >= {_AS_OF} - 7
+FROM ua WHERE activity_date >= {AS_OF_SQL} - 7
 GROUP BY npub ORDER BY total_activity_score DESC, npub ASC NULLS LAST LIMIT 10
 """
 
 DAU_TREND_SQL = f"""
 WITH ua AS ({USER_ACTIVITY_SQL})
 SELECT activity_date, count(DISTINCT npub) AS dau FROM ua
-WHERE activity_date IS NOT NULL AND activity_date >= {_AS_OF} - 30
+WHERE activity_date IS NOT NULL AND activity_date >= {AS_OF_SQL} - 30
 GROUP BY 1 ORDER BY 1 DESC
 """
 

@@ -28,7 +28,7 @@ ENGAGEMENT_COLUMNS = [
     "total_zap_msats", "total_zap_sats", "reply_count", "unique_repliers", "engagement_score",
 ]
 
-_CREDIT_KINDS = {"reaction": KIND_REACTION, "repost": KIND_REPOST, "zap": KIND_ZAP, "reply": KIND_NOTE}
+CREDIT_KINDS = {"reaction": KIND_REACTION, "repost": KIND_REPOST, "zap": KIND_ZAP, "reply": KIND_NOTE}
 
 
 def notes_of(rows: DataFrame, preview_chars: int) -> DataFrame:
@@ -110,7 +110,7 @@ def engagement_from(notes: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def engagement(rows: DataFrame) -> DataFrame:
     """Per note row: reactions, reposts, zaps with amounts, replies, distinct users, score."""
-    return engagement_from(notes_of(rows, 280), note_metrics(rows, _CREDIT_KINDS, with_amounts=True))
+    return engagement_from(notes_of(rows, 280), note_metrics(rows, CREDIT_KINDS, with_amounts=True))
 
 
 def content_engagement(flat: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
@@ -280,7 +280,7 @@ def approx_top_hashtags(flat: DataFrame, min_share: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_AS_OF = "(SELECT max(ingestion_date) FROM relay_events)"
+AS_OF_SQL = "(SELECT max(ingestion_date) FROM relay_events)"
 
 _ZAP_AMOUNT_SQL = """
 CASE WHEN kind = 9735 AND json_valid(list_filter(tags, lambda t: t[1] = 'description')[1][2])
@@ -317,7 +317,7 @@ FROM s WHERE units > 0
 
 CONTENT_ENGAGEMENT_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-w AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 3),
+w AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 3),
 {_engagement_sql("w")}
 """
 
@@ -326,7 +326,7 @@ WITH flat AS ({FLAT_EVENTS_SQL}),
 w AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id
                                      ORDER BY ingestion_date DESC, received_at DESC, raw_payload DESC) AS rn
-        FROM flat WHERE ingestion_date >= {_AS_OF} - 3) WHERE rn = 1),
+        FROM flat WHERE ingestion_date >= {AS_OF_SQL} - 3) WHERE rn = 1),
 {_engagement_sql("w")}
 """
 
@@ -334,7 +334,7 @@ TRENDING_NOTES_SQL = f"""
 WITH ce AS ({CONTENT_ENGAGEMENT_SQL})
 SELECT note_id, author_npub, content_preview, engagement_score, reaction_count, repost_count, zap_count,
        total_zap_sats
-FROM ce WHERE published_date >= {_AS_OF} - 1
+FROM ce WHERE published_date >= {AS_OF_SQL} - 1
 ORDER BY engagement_score DESC, note_id ASC, published_at ASC NULLS LAST LIMIT 20
 """
 
@@ -350,7 +350,7 @@ ORDER BY total_score DESC, author_pubkey ASC LIMIT 100
 
 TOP_ENGAGED_NOTES_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-w AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 1),
+w AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 1),
 cr AS (SELECT kind, npub, t[2] AS note_id
        FROM (SELECT *, unnest(tags) AS t FROM w WHERE kind IN (6, 7, 9735))
        WHERE t[1] = 'e' AND t[2] IS NOT NULL),
@@ -372,7 +372,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 AUTHOR_REACH_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-d AS ({_FIRST_COPY.replace("FROM flat WHERE", "FROM flat WHERE CAST(received_at AS DATE) >= " + _AS_OF + " - 3 AND")}),
+d AS ({_FIRST_COPY.replace("FROM flat WHERE", "FROM flat WHERE CAST(received_at AS DATE) >= " + AS_OF_SQL + " - 3 AND")}),
 notes AS (SELECT id AS note_id, pubkey AS author_pubkey FROM d WHERE kind = 1 AND pubkey IS NOT NULL),
 cr AS (SELECT npub, t[2] AS note_id FROM (SELECT *, unnest(tags) AS t FROM d WHERE kind IN (1, 6, 7, 9735))
        WHERE t[1] = 'e' AND t[2] IS NOT NULL)

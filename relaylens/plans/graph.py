@@ -130,7 +130,7 @@ def _list_sequence(flat: DataFrame, since: Column | None) -> DataFrame:
     return rows.select("npub", "id", "created_at", tag_values(F.col("tags"), "p").alias("cur"))
 
 
-def _list_changes(flat: DataFrame, since: Column | None, added: bool) -> DataFrame:
+def list_changes(flat: DataFrame, since: Column | None, added: bool) -> DataFrame:
     lists = _list_sequence(flat, since)
     order = [F.col("created_at").asc_nulls_first(), F.col("id").asc_nulls_first()]
     lists = with_previous(lists, "npub", order, "cur", "prev").where(F.col("prev").isNotNull())
@@ -140,7 +140,7 @@ def _list_changes(flat: DataFrame, since: Column | None, added: bool) -> DataFra
     )
 
 
-def _changes_per_key(changes: DataFrame, count_name: str, by_name: str) -> DataFrame:
+def changes_per_key(changes: DataFrame, count_name: str, by_name: str) -> DataFrame:
     # Distinct followers per (date, key) are found by a grouping step first, so the
     # final collect only gathers each follower once.
     per_follower = changes.groupBy("date", "key", "follower").agg(F.count(F.lit(1)).alias("n"))
@@ -158,13 +158,13 @@ def unfollows_daily(flat: DataFrame, as_of=None, lookback_days: int | None = 3)
     list drops everything.  ``lookback_days=None`` compares over the whole log.
     """
     since = None if lookback_days is None else window_start(as_of, lookback_days)
-    return _changes_per_key(_list_changes(flat, since, added=False), "unfollows", "unfollowed_by")
+    return changes_per_key(list_changes(flat, since, added=False), "unfollows", "unfollowed_by")
 
 
 def new_follows_daily(flat: DataFrame, as_of=None, lookback_days: int | None = 3) -> DataFrame:
     """Per day and key: how often it was added between consecutive lists, and by whom."""
     since = None if lookback_days is None else window_start(as_of, lookback_days)
-    return _changes_per_key(_list_changes(flat, since, added=True), "follows", "followed_by")
+    return changes_per_key(list_changes(flat, since, added=True), "follows", "followed_by")
 
 
 def social_graph_history(flat: DataFrame) -> DataFrame:
@@ -265,13 +265,13 @@ def reply_thread_roots(flat: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_AS_OF = "(SELECT max(ingestion_date) FROM relay_events)"
+AS_OF_SQL = "(SELECT max(ingestion_date) FROM relay_events)"
 
 _RECENT = f"""
 recent AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id
                                ORDER BY ingestion_date DESC, received_at DESC, raw_payload DESC) AS rn
-  FROM flat WHERE ingestion_date >= {_AS_OF} - 3) WHERE rn = 1),
+  FROM flat WHERE ingestion_date >= {AS_OF_SQL} - 3) WHERE rn = 1),
 lists AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY npub ORDER BY created_at DESC NULLS LAST, id DESC NULLS LAST) AS rn
   FROM recent WHERE kind = 3) WHERE rn = 1)
@@ -338,7 +338,7 @@ def _changes_sql(added: bool, count_name: str, by_name: str) -> str:
 WITH flat AS ({FLAT_EVENTS_SQL}),
 l AS (SELECT npub, id, created_at,
              list_transform(list_filter(coalesce(tags, []), lambda t: t[1] = 'p'), lambda t: t[2]) AS cur
-      FROM flat WHERE kind = 3 AND CAST(received_at AS DATE) >= {_AS_OF} - 3),
+      FROM flat WHERE kind = 3 AND CAST(received_at AS DATE) >= {AS_OF_SQL} - 3),
 s AS (SELECT *, lag(cur) OVER (PARTITION BY npub ORDER BY created_at ASC NULLS FIRST, id ASC NULLS FIRST) AS prev
       FROM l),
 d AS (SELECT CAST(created_at AS DATE) AS date, npub AS follower, unnest({old}) AS v, {new} AS other

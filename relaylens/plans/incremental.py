@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relaylens.operators.dedup import latest_per_key
 from relaylens.operators.flatten import flatten_events
 from relaylens.operators.upsert import BUCKET, bucket_of, replace_rows
-from relaylens.plans.activity import NETWORK_COLUMNS, NETWORK_DAILY_STATS_SQL, _AS_OF, daily_network_stats
+from relaylens.plans.activity import NETWORK_COLUMNS, NETWORK_DAILY_STATS_SQL, AS_OF_SQL, daily_network_stats
 from relaylens.plans.profiles import LATEST_PROFILES_SQL, PROFILE_COLUMNS, latest_profiles
 from relaylens.session import run_folder, use_utc
 from relaylens.sources.raw import ARRIVALS_TABLE, read_raw, read_raw_union
@@ -113,5 +113,5 @@ def _over_union(sql: str) -> str:
 # and the arrivals together.
 MERGE_LATEST_PROFILES_SQL = _over_union(LATEST_PROFILES_SQL)
 MERGE_NETWORK_DAILY_STATS_SQL = _over_union(
-    NETWORK_DAILY_STATS_SQL.replace(f"WHERE CAST(received_at AS DATE) >= {_AS_OF} - 3", "")
+    NETWORK_DAILY_STATS_SQL.replace(f"WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 3", "")
 )

@@ -146,7 +146,7 @@ def zap_amount_quantiles(flat: DataFrame, accuracy: int = 10000) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_AS_OF = "(SELECT max(ingestion_date) FROM relay_events)"
+AS_OF_SQL = "(SELECT max(ingestion_date) FROM relay_events)"
 
 _RECEIPTS_SELECT = """
 SELECT id AS event_id, pubkey AS zapper_pubkey, created_at,
@@ -167,7 +167,7 @@ CASE WHEN json_valid(zap_request_json)
 
 ZAP_RECEIPTS_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 30),
+src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 30),
 r AS ({_RECEIPTS_SELECT})
 SELECT event_id, zapper_pubkey, created_at, recipient_pubkey, zap_request_event_id, zapped_event_id,
        bolt11_invoice, zap_request_json, {_AMOUNT} AS amount_msats, content, raw_payload
@@ -182,7 +182,7 @@ d AS (SELECT * EXCLUDE (rn) FROM (
 
 ZAP_FLOWS_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 30),
+src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 30),
 r AS ({_RECEIPTS_SELECT}),
 {_DISTINCT_RECEIPTS}
 SELECT CAST(created_at AS DATE) AS day, zapper_pubkey, recipient_pubkey, count(*) AS zap_count,
@@ -192,7 +192,7 @@ FROM d WHERE created_at IS NOT NULL GROUP BY ALL
 
 TOP_ZAP_RECIPIENTS_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
-src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {_AS_OF} - 30),
+src AS (SELECT * FROM flat WHERE CAST(received_at AS DATE) >= {AS_OF_SQL} - 30),
 r AS ({_RECEIPTS_SELECT}),
 {_DISTINCT_RECEIPTS}
 SELECT recipient_pubkey, count(*) AS zap_count, CAST(coalesce(sum(amount_msats), 0) AS BIGINT) AS total_msats,

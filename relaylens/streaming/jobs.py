@@ -29,7 +29,7 @@ from relaylens.operators.flatten import flatten_events
 from relaylens.operators.dedup import first_per_key
 from relaylens.operators.upsert import BUCKET, bucket_of, read_table, remove_own_folder, replace_rows
 from relaylens.plans.activity import (
-    _AS_OF,
+    AS_OF_SQL,
     NETWORK_COLUMNS,
     NETWORK_DAILY_STATS_SQL,
     USER_ACTIVITY_SQL,
@@ -39,14 +39,14 @@ from relaylens.plans.activity import (
     network_partials,
 )
 from relaylens.plans.engagement import (
-    _CREDIT_KINDS,
+    CREDIT_KINDS,
     CONTENT_ENGAGEMENT_SQL,
     credit_partials,
     engagement_from,
     metrics_from_partials,
     notes_of,
 )
-from relaylens.plans.graph import UNFOLLOWS_DAILY_SQL, _changes_per_key, _list_changes
+from relaylens.plans.graph import UNFOLLOWS_DAILY_SQL, changes_per_key, list_changes
 from relaylens.plans.ingest import FLAT_EVENTS_SQL
 from relaylens.plans.profiles import LATEST_PROFILES_SQL, PROFILE_COLUMNS, parse_profiles, user_key
 from relaylens.schemas import FLAT_COLUMNS, FLAT_SCHEMA, KIND_CONTACTS, KIND_PROFILE
@@ -297,7 +297,7 @@ def start_content_engagement(raw_stream: DataFrame, root: str, checkpoint: str,
     notes_writer = _writer(notes, os.path.join(checkpoint, "notes")).format("parquet")
     notes_query = _trigger(notes_writer, available_now, interval).start(os.path.join(root, "notes"))
 
-    partials = credit_partials(flat, _CREDIT_KINDS, with_amounts=True)
+    partials = credit_partials(flat, CREDIT_KINDS, with_amounts=True)
     table = os.path.join(root, "note_credits")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -312,9 +312,9 @@ def start_content_engagement(raw_stream: DataFrame, root: str, checkpoint: str,
 def read_content_engagement(spark: SparkSession, root: str) -> DataFrame:
     empty = _empty_flat(spark)
     notes = read_table(spark, os.path.join(root, "notes"), notes_of(empty, 280).schema)
-    credits_schema = credit_partials(empty, _CREDIT_KINDS, with_amounts=True).withColumn(BUCKET, F.lit(0)).schema
+    credits_schema = credit_partials(empty, CREDIT_KINDS, with_amounts=True).withColumn(BUCKET, F.lit(0)).schema
     credits = read_table(spark, os.path.join(root, "note_credits"), credits_schema).drop(BUCKET)
-    return engagement_from(notes, metrics_from_partials(credits, _CREDIT_KINDS, with_amounts=True))
+    return engagement_from(notes, metrics_from_partials(credits, CREDIT_KINDS, with_amounts=True))
 
 
 # ---------------------------------------------------------------------------------
@@ -338,7 +338,7 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
         stored = read_table(spark, history, FLAT_SCHEMA).select(*FLAT_COLUMNS)
         touched = batch.select("npub").distinct()
         mine = stored.join(touched, stored["npub"].eqNullSafe(touched["npub"]), "left_semi")
-        rows = _list_changes(mine, None, added=False).withColumn(BUCKET, bucket_of("follower", buckets=buckets))
+        rows = list_changes(mine, None, added=False).withColumn(BUCKET, bucket_of("follower", buckets=buckets))
         replaced = touched.select(F.col("npub").alias("follower"), bucket_of("npub", buckets=buckets).alias(BUCKET))
         replace_rows(rows, changes, ["follower"], BUCKET, _staging(root, batch_id), replaced_keys=replaced)
 
@@ -347,9 +347,9 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
 
 
 def read_unfollows(spark: SparkSession, root: str) -> DataFrame:
-    schema = _list_changes(_empty_flat(spark), None, added=False).withColumn(BUCKET, F.lit(0)).schema
+    schema = list_changes(_empty_flat(spark), None, added=False).withColumn(BUCKET, F.lit(0)).schema
     changes = read_table(spark, os.path.join(root, "unfollow_changes"), schema).drop(BUCKET)
-    return _changes_per_key(changes, "unfollows", "unfollowed_by")
+    return changes_per_key(changes, "unfollows", "unfollowed_by")
 
 
 # ---------------------------------------------------------------------------------
@@ -418,7 +418,7 @@ def _whole_table(sql: str, window: str) -> str:
     return sql.replace(window, "")
 
 
-_WINDOW = f"CAST(received_at AS DATE) >= {_AS_OF} - 3"
+_WINDOW = f"CAST(received_at AS DATE) >= {AS_OF_SQL} - 3"
 
 STREAMING_INGEST_SQL = FLAT_EVENTS_SQL
 

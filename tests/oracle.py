@@ -22,30 +22,30 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def norm(v):
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     return v
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duck(tables_dir)
     try:
-        return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+        return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
     finally:
         con.close()
 

@@ -19,7 +19,7 @@ from relaylens.plans import activity, engagement, graph, profiles
 from relaylens.schemas import RAW_SCHEMA
 from relaylens.streaming import jobs
 from relaylens.streaming.source import read_raw_stream
-from tests.oracle import _norm, spark_rows
+from tests.oracle import norm, spark_rows
 
 T0 = dt.datetime(2024, 4, 20, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -102,7 +102,7 @@ def _first_copies_brute_force(rows, window=dt.timedelta(hours=72)):
         if r.id not in last or r.received_at - last[r.id] > window:
             kept.append(r)
             last[r.id] = r.received_at
-    return Counter(tuple(_norm(x) for x in r) for r in kept)
+    return Counter(tuple(norm(x) for x in r) for r in kept)
 
 
 def test_first_copy_dedup_against_brute_force(spark):
