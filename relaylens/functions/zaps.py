@@ -20,6 +20,17 @@ def positional_amount_msats(request_json: Column) -> Column:
     return integer_or_null(F.get_json_object(request_json, "$.tags[1][1]"))
 
 
+def zap_sender(request_json: Column) -> Column:
+    """The paying account: the ``pubkey`` of the embedded zap request, when it is text.
+
+    The receipt itself is signed by the payment service, so its own ``pubkey`` is
+    the service's key, not the payer's.
+    """
+    doc = F.try_parse_json(request_json)
+    value = F.try_variant_get(doc, "$.pubkey", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(doc, "$.pubkey", "string"))
+
+
 def named_amount_msats(request_json: Column) -> Column:
     """Element 1 of the first request tag named ``amount``, when it is integer text."""
     return integer_or_null(named_amount_text(request_json))

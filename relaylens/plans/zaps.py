@@ -14,6 +14,7 @@ from relaylens.functions.zaps import (
     named_amount_text,
     positional_amount_msats,
     zap_request_json,
+    zap_sender,
 )
 from relaylens.operators.dedup import first_copy_per_id
 from relaylens.operators.flatten import flatten_events, received_since, window_start
@@ -99,6 +100,37 @@ def zap_daily_totals(flat: DataFrame) -> DataFrame:
     )
 
 
+def zap_reciprocity(flat: DataFrame) -> DataFrame:
+    """Pairs of accounts that zapped each other over the whole log, with the number of
+    zaps and millisatoshis in each direction.
+
+    One receipt per event id; the payer is the zap request's ``pubkey`` and the
+    payee the receipt's ``p`` tag; self-zaps are left out.  Directed totals are
+    aggregated first (combined map-side, so a heavily zapped account is one row
+    per payer), then the two directions of each pair meet in one equi-join.
+    ``account_a`` sorts before ``account_b``.
+    """
+    receipts = parse_receipts(first_copy_per_id(flat.where(F.col("kind") == KIND_ZAP)))
+    directed = (
+        receipts.select(zap_sender(F.col("zap_request_json")).alias("payer"), F.col("recipient_pubkey").alias("payee"), "amount_msats")
+        .where(F.col("payer").isNotNull() & F.col("payee").isNotNull() & (F.col("payer") != F.col("payee")))
+        .groupBy("payer", "payee")
+        .agg(
+            F.count(F.lit(1)).alias("zaps"),
+            F.coalesce(F.try_sum("amount_msats"), F.lit(0).cast("bigint")).alias("msats"),
+        )
+    )
+    forward = directed.where(F.col("payer") < F.col("payee")).select(
+        F.col("payer").alias("account_a"), F.col("payee").alias("account_b"),
+        F.col("zaps").alias("zaps_a_to_b"), F.col("msats").alias("msats_a_to_b"),
+    )
+    backward = directed.where(F.col("payer") > F.col("payee")).select(
+        F.col("payee").alias("account_a"), F.col("payer").alias("account_b"),
+        F.col("zaps").alias("zaps_b_to_a"), F.col("msats").alias("msats_b_to_a"),
+    )
+    return forward.join(backward, ["account_a", "account_b"])
+
+
 def zap_amount_audit(flat: DataFrame) -> DataFrame:
     """Positional versus named zap amount per receipt, with a status.
 
@@ -213,6 +245,22 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS receipts,
 FROM d GROUP BY ALL
 """
 
+ZAP_RECIPROCITY_SQL = f"""
+WITH flat AS ({FLAT_EVENTS_SQL}),
+src AS (SELECT * FROM flat),
+r AS ({_RECEIPTS_SELECT}),
+{_DISTINCT_RECEIPTS},
+p AS (SELECT CASE WHEN json_valid(zap_request_json) AND json_type(zap_request_json, '$.pubkey') = 'VARCHAR'
+                  THEN json_extract_string(zap_request_json, '$.pubkey') END AS payer,
+             recipient_pubkey AS payee, amount_msats FROM d),
+g AS (SELECT payer, payee, count(*) AS zaps, CAST(coalesce(sum(amount_msats), 0) AS BIGINT) AS msats
+      FROM p WHERE payer IS NOT NULL AND payee IS NOT NULL AND payer <> payee GROUP BY ALL)
+SELECT f.payer AS account_a, f.payee AS account_b, f.zaps AS zaps_a_to_b, f.msats AS msats_a_to_b,
+       b.zaps AS zaps_b_to_a, b.msats AS msats_b_to_a
+FROM g f JOIN g b ON f.payer = b.payee AND f.payee = b.payer
+WHERE f.payer < f.payee
+"""
+
 ZAP_AMOUNT_AUDIT_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
 src AS (SELECT * FROM flat),
@@ -270,6 +318,11 @@ def run_zap_amount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zap_amount_audit(flatten_events(read_raw(spark, tables_dir)))
 
 
+def run_zap_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return zap_reciprocity(flatten_events(read_raw(spark, tables_dir)))
+
+
 def run_zap_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return zap_amount_quantiles(flatten_events(read_raw(spark, tables_dir)))
