@@ -1,0 +1,20 @@
+"""Joins against lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup with at most this many rows is shipped to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def lookup_side(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count reads only the lookup (a small table scan, one number to the
+    driver).  A larger lookup is returned unmarked, so the join shuffles both
+    sides or adaptive execution picks a broadcast from measured sizes.
+    """
+    rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup

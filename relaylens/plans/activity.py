@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.sketches import DEFAULT_LG_K, approx_distinct
 from relaylens.operators.flatten import flatten_events, received_since, window_start
+from relaylens.operators.joins import lookup_side
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
 from relaylens.schemas import (
     KIND_CONTACTS,
@@ -180,7 +181,7 @@ def kind_daily_counts(flat: DataFrame, kinds: DataFrame) -> DataFrame:
         F.count_distinct(F.coalesce("pubkey", "npub")).alias("authors"),
     )
     lookup = kinds.select("kind", "kind_name").dropDuplicates(["kind"])
-    joined = counts.join(F.broadcast(lookup), "kind", "left")
+    joined = counts.join(lookup_side(lookup), "kind", "left")
     return joined.select("ingestion_date", "kind", "kind_name", "deliveries", "events", "authors")
 
 
