@@ -262,6 +262,29 @@ def reply_thread_roots(flat: DataFrame) -> DataFrame:
     )
 
 
+def reply_thread_sizes(flat: DataFrame) -> DataFrame:
+    """Per reply thread (keyed by its root note): notes in it, replies, the deepest
+    reply level and distinct participants, largest threads first.
+
+    Built on ``reply_thread_roots``; notes on a reply cycle belong to no thread.
+    Participants are ``coalesce(pubkey, npub)`` of the thread's notes.  The
+    per-thread distinct count is combined map-side, so a viral thread holding a
+    third of all notes is pre-aggregated before its single reducer.
+    """
+    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE)).select(
+        F.col("id").alias("note_id"), F.coalesce("pubkey", "npub").alias("author")
+    )
+    roots = reply_thread_roots(flat).where(F.col("root_note_id").isNotNull())
+    members = roots.join(notes, "note_id")
+    sizes = members.groupBy("root_note_id").agg(
+        F.count(F.lit(1)).alias("notes"),
+        F.count_if(F.col("depth") > 0).alias("replies"),
+        F.max("depth").alias("max_depth"),
+        F.count_distinct("author").alias("participants"),
+    )
+    return sizes.orderBy(F.col("notes").desc(), F.col("root_note_id").asc())
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -482,6 +505,11 @@ def run_trust_hops_from_seeds(spark: SparkSession, tables_dir: str, as_of=None,
     return trust_hops_from_seeds(key_edges(recent), counts, seeds)
 
 
+def run_reply_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reply_thread_sizes(flatten_events(read_raw(spark, tables_dir)))
+
+
 def run_reply_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return reply_thread_roots(flatten_events(read_raw(spark, tables_dir)))

@@ -213,3 +213,31 @@ def test_influence_score_never_decreases_with_inputs(spark, sf01):
                 and b.engagement_total >= a.engagement_total
             ):
                 assert b.influence_score >= a.influence_score - 1e-12
+
+
+def test_reply_thread_sizes_against_walking_the_chains(spark):
+    notes = [
+        dict(_note("a"), npub="u1"),
+        dict(_note("b", "a"), npub="u2"),
+        dict(_note("c", "b"), npub="u1"),
+        dict(_note("d", "a"), npub="u3"),
+        dict(_note("e", "gone"), npub="u4"),  # thread whose root replies to a missing note
+        dict(_note("f", "e"), npub="u4"),
+        dict(_note("x", "y"), npub="u5"),  # cycle: no thread
+        dict(_note("y", "x"), npub="u6"),
+        dict(_note("b", "a"), npub="u2"),  # redelivered note counts once
+    ]
+    for n in notes:
+        n["pubkey"] = None
+    got = {r.root_note_id: (r.notes, r.replies, r.max_depth, r.participants)
+           for r in graph.reply_thread_sizes(flatten_events(_raw(spark, notes))).collect()}
+    parents = {"a": None, "b": "a", "c": "b", "d": "a", "e": "gone", "f": "e", "x": "y", "y": "x"}
+    authors = {"a": "u1", "b": "u2", "c": "u1", "d": "u3", "e": "u4", "f": "u4", "x": "u5", "y": "u6"}
+    want = {}
+    for node in parents:
+        root, depth, _ = _walk(parents, node)
+        if root is None:
+            continue
+        n, r, m, people = want.get(root, (0, 0, 0, set()))
+        want[root] = (n + 1, r + (depth > 0), max(m, depth), people | {authors[node]})
+    assert got == {k: (n, r, m, len(p)) for k, (n, r, m, p) in want.items()}
