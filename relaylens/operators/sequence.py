@@ -1,15 +1,19 @@
-"""Row numbers and previous rows per key that stay distributed when one key is huge.
+"""Running totals, row numbers and previous rows per key that stay distributed when one key is huge.
 
 A window ``partitionBy(key).orderBy(...)`` sorts every row of a key in one task.
 Here the rows are range-partitioned by (key, order) instead, so a key holding a
-third of all rows is spread over many contiguous ranges.  Each range numbers its
-own rows; adding the row counts of the key's earlier ranges (one small row per
-(key, range)) gives the exact position.  The previous row is then an equi-join
-on (key, position - 1), which spreads a hot key by position.
+third of all rows is spread over many contiguous ranges.  Each range adds up its
+own rows; adding the totals of the key's earlier ranges (one small row per
+(key, range)) gives the exact running total.  The previous row is then an
+equi-join on (key, position - 1), which spreads a hot key by position.
+
+Range boundaries are sampled anew each time a plan runs, and adaptive execution
+may merge ranges differently, so the ranged rows are written once (under the
+shared work folder) and both the totals and the rows are read back from there.
 
 Keys compare null-safely: rows with a null key form one sequence, as SQL window
-partitions do.  Rows with equal key and order values land in the same range, so
-their relative numbering is arbitrary exactly as with ``row_number``.
+partitions do.  Rows with equal key and order values are numbered arbitrarily,
+exactly as with ``row_number``.
 """
 
 from __future__ import annotations
@@ -20,41 +24,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relaylens.session import run_folder
+
 _PID = "_range"
 _LOCAL = "_local"
 
 
-def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Adds ``name``: the 1-based position of each row within its key by ``order``."""
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared work folder and read back, so that every
+    later use sees the same rows and a lost executor costs no earlier step."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _same(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    return functools.reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs])
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows before this one within its key by ``order``."""
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = df.repartitionByRange(*key_order, *order).withColumn(_PID, F.spark_partition_id())
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*keys, _PID).orderBy(*order)))
-    sizes = local.groupBy(*keys, _PID).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
-        F.col(_PID).alias("_opid"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    cond = functools.reduce(
-        lambda a, b: a & b,
-        [local[k].eqNullSafe(offsets[f"_ok{i}"]) for i, k in enumerate(keys)] + [local[_PID] == offsets["_opid"]],
+    ranged = stored(
+        df.withColumn("_value", value.cast("bigint")).repartitionByRange(*key_order, *order)
+        .withColumn(_PID, F.spark_partition_id()),
+        "ranges",
     )
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(
-        *[local[c] for c in df.columns], (local[_LOCAL] + offsets["_offset"]).cast("bigint").alias(name)
+    before = Window.partitionBy(*keys, _PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum("_value").over(before), F.lit(0)))
+    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*keys, _PID).agg(F.sum("_value").alias("_n"))
+        .select(
+            *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+            F.col(_PID).alias("_opid"),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        )
     )
+    on = _same(local, offsets, [(k, f"_ok{i}") for i, k in enumerate(keys)]) if keys else F.lit(True)
+    joined = local.join(offsets, on & (local[_PID] == offsets["_opid"]), "inner")
+    return joined.select(*[local[c] for c in df.columns], (local[_LOCAL] + offsets["_offset"]).alias(name))
+
+
+def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Adds ``name``: the 1-based position of each row within its key by ``order``."""
+    return running_total(df, keys, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
 
 
 def with_previous_value(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, prev: str
 ) -> DataFrame:
     """Adds ``prev``: ``value`` of the row before within the same key (null for the first)."""
-    numbered = sequence_number(df, keys, order, "_seq")
+    numbered = stored(sequence_number(df, keys, order, "_seq"), "numbered")
     before = numbered.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                              (F.col("_seq") + 1).alias("_next"), F.col(value).alias(prev))
-    cond = functools.reduce(
-        lambda a, b: a & b,
-        [numbered[k].eqNullSafe(before[f"_k{i}"]) for i, k in enumerate(keys)] + [numbered["_seq"] == before["_next"]],
-    )
-    return numbered.join(before, cond, "left").select(*[numbered[c] for c in df.columns], before[prev])
+    on = _same(numbered, before, [(k, f"_k{i}") for i, k in enumerate(keys)])
+    joined = numbered.join(before, on & (numbered["_seq"] == before["_next"]), "left")
+    return joined.select(*[numbered[c] for c in df.columns], before[prev])

@@ -2,9 +2,10 @@
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from relaylens.operators.sequence import sequence_number, with_previous_value
+from relaylens.operators.sequence import running_total, sequence_number, with_previous_value
 
 
 def _rows():
@@ -43,3 +44,25 @@ def test_hot_key_is_spread_over_several_ranges(spark):
     ranged = df.repartitionByRange(8, F.col("k").asc_nulls_first(), F.col("t"))
     pieces = ranged.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
     assert pieces > 1
+
+
+def test_no_row_is_lost_when_ranges_are_merged_at_run_time(spark):
+    # wide rows and a hot key make adaptive execution merge and cut the ranges unevenly
+    n = 200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id") % 500)).alias("k"),
+        F.xxhash64("id").alias("t"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("wide"),
+    )
+    got = with_previous_value(sequence_number(df, ["k"], [F.col("t")], "pos"), ["k"], [F.col("t")], "t", "prev")
+    window = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.row_number().over(window).alias("pos"), F.lag("t").over(window).alias("prev"))
+    assert got.count() == n
+    both = got.select("k", "t", F.col("pos").cast("int"), "prev").exceptAll(want)
+    assert both.isEmpty()
+
+
+def test_running_total_without_keys(spark):
+    df = spark.createDataFrame([(3, 5), (1, 2), (2, 10)], "o int, v int")
+    got = running_total(df, [], [F.col("o")], F.col("v"), "before").collect()
+    assert {(r.o, r.before) for r in got} == {(1, 0), (2, 2), (3, 12)}
