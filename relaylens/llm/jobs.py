@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.llm import block_naming, language_spans, linear_bpe, mixture_packing, pivot_search, simhash, suffix_dedup, token_files, url_filter
+from relaylens.llm import block_naming, language_spans, linear_bpe, mixture_packing, page_text, pivot_search, simhash, suffix_dedup, token_files, url_filter
 from relaylens.llm.linear_bpe import default_file
 from relaylens.llm.tables import read_table
 from relaylens.llm.url_filter import Rule
@@ -29,6 +29,12 @@ def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(files)
 
 
+def run_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    return page_text.extract_pages(pages, page_text.learn_labeller(pages))
+
+
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text, letter case of A-Z aside."""
     return block_naming.exact_duplicates(read_table(spark, tables_dir, "documents", "doc_id", "text"))

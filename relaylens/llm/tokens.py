@@ -14,8 +14,9 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words a worker remembers; others are encoded each time they occur.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 _LONGEST = 48
+_MARKS = tuple(".,;:!?")
 _UNEVEN_SPACE = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r"(?= \S)")
 
@@ -24,9 +25,14 @@ class _Words(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.marks = {mark: encode(mark) for mark in _MARKS}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        if word[-1:] in _MARKS and word[:-1].isalpha():
+            # letters and a mark never merge, so the word without it serves as well
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(" " + word)
         if len(self) < REMEMBERED and len(word) <= _LONGEST:
             self[word] = ids
         return ids
