@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.llm.tables import bounded_batches, step
+from relaylens.llm.tables import bounded_batches, forget, step
 
 MATCH_BYTES = 50
 GRAM = 24
@@ -188,9 +188,11 @@ def _anchors(buckets: int, match: int):
                 same = np.r_[False, (g[1:] == g[:-1]) & (c[1:] == c[:-1])]
                 other = same & np.r_[False, doc_key[d[1:]] != doc_key[d[:-1]]]
                 # of equal segments in this batch one looks for more; the others are known to repeat
-                known = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0)).astype(np.uint8)
-                bucket = np.where(known == 2, doc_key[d], g) % np.uint64(buckets)
-                yield _dealt(bucket, gram=g, content=c, key=doc_key[d], span=span[order], known=known)
+                known = np.empty(len(order), np.uint8)
+                known[order] = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0))
+                bucket = np.where(known == 2, doc_key[doc], gram) % np.uint64(buckets)
+                # in the documents' order, so that keys and places compress well
+                yield _dealt(bucket, gram=gram, content=content.astype(np.uint32), key=doc_key[doc], span=span, known=known)
 
     return of
 
@@ -198,8 +200,8 @@ def _anchors(buckets: int, match: int):
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments whose anchor stands in several documents; the span's lowest bit tells that its segments differ."""
     for rows in _groups(batches):
-        gram, content, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "content", "key", "span"))
-        known = _joined(rows, "known", np.uint8)
+        gram, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "key", "span"))
+        content, known = _joined(rows, "content", np.uint32), _joined(rows, "known", np.uint8)
         gram = np.where(known == 2, key ^ span, gram)
         order = np.argsort(gram)
         gram, content, key, span, known = gram[order], content[order], key[order], span[order], known[order]
@@ -214,10 +216,10 @@ def _suffixes(splitters: np.ndarray, rows: np.ndarray, **columns: np.ndarray) ->
     """Sorts suffixes of one batch, reports those a smaller document of the batch has and deals out the rest."""
     order, run = sorted_runs(np.ascontiguousarray(rows).view(">u8").astype(np.uint64))
     repeats = _repeats(run, columns["doc"][order])
-    gone, own = order[repeats], order[~repeats]
+    gone, own = order[repeats], np.sort(order[~repeats])
     yield _covered(columns["key"][gone], columns["start"][gone], columns["size"][gone])
     lead = np.ascontiguousarray(rows[own, :_SPLIT]).view(f"S{_SPLIT}")[:, 0]
-    dealt = _dealt(np.searchsorted(splitters, lead, "right"), suffix=rows[own], **{k: v[own] for k, v in columns.items()})
+    dealt = _dealt(np.searchsorted(splitters, lead, "right"), suffix=rows[own], **{k: v[own] for k, v in (columns | {"size": columns["size"].astype(np.uint16)}).items()})
     yield _all_columns(dealt)
 
 
@@ -254,13 +256,14 @@ def _segment_suffixes(splitters: np.ndarray, match: int):
                 suffix[np.arange(width) >= size[:, None]] = 0
                 # equal suffixes with another length or anchor are other segments
                 suffix[:, -2], suffix[:, -1] = lead, size
-                yield from _suffixes(splitters, suffix, doc=batch["doc_id"].to_numpy()[r], key=batch["key"].to_numpy()[r], start=start, size=size, mixed=s & 1)
+                yield from _suffixes(splitters, suffix, doc=batch["doc_id"].to_numpy()[r], key=batch["key"].to_numpy()[r], start=start, size=size, mixed=(s & 1).astype(np.uint8))
 
     return of
 
 
 def _bucket_columns(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    doc, key, start, size, mixed = (_joined(rows, c, np.int64) for c in ("doc", "owner", "start", "size", "mixed"))
+    doc, key, start = (_joined(rows, c, np.int64) for c in ("doc", "owner", "start"))
+    size, mixed = _joined(rows, "size", np.uint16).astype(np.int64), _joined(rows, "mixed", np.uint8)
     return _joined(rows, "suffix", np.uint8).reshape(len(doc), -1), doc, key, start, size, mixed
 
 
@@ -285,7 +288,7 @@ def _sorted_buckets(splitters: np.ndarray | None, match: int):
                 step_in = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 windows = np.zeros((len(row), width), np.uint8)
                 windows[:, :match] = np.lib.stride_tricks.sliding_window_view(suffix, match, axis=1)[row, step_in]
-                yield from _suffixes(splitters, windows, doc=doc[row], key=key[row], start=start[row] + step_in, size=np.full(len(row), match), mixed=np.zeros(len(row), np.int64))
+                yield from _suffixes(splitters, windows, doc=doc[row], key=key[row], start=start[row] + step_in, size=np.full(len(row), match), mixed=np.zeros(len(row), np.uint8))
 
     return of
 
@@ -333,11 +336,18 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
         "repeated-anchors")
     found = docs.join(repeated.groupBy("key").agg(F.collect_list("spans").alias("spans")), "key")
     suffixes = step(found.mapInArrow(_segment_suffixes(splitters, match), _ROW_DDL), "segment-suffixes")
+    forget(repeated)
     by_bucket = lambda rows: rows.where("bucket is not null").repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+    covered = lambda rows: rows.where("key is not null").select("key", "spans")
     windows = step(by_bucket(suffixes).mapInArrow(_sorted_buckets(splitters, match), _ROW_DDL), "window-suffixes")
+    first = step(covered(suffixes), "segment-spans")
+    forget(suffixes)
     last = by_bucket(windows).mapInArrow(_sorted_buckets(None, match), _ROW_DDL)
-    spans = suffixes.where("key is not null").union(windows.where("key is not null")).union(last)
-    return step(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
+    spans = first.union(covered(windows)).union(covered(last))
+    spans = step(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
+    forget(windows)
+    forget(first)
+    return spans
 
 
 def _with_spans(docs: DataFrame, match: int) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.operators.sequence import stored
+from relaylens.operators.upsert import remove_own_folder
 from relaylens.sources.raw import table_path
 
 # Texts differ in length by orders of magnitude, so batches are bounded by bytes, not rows.
@@ -45,5 +47,14 @@ def step(df: DataFrame, name: str) -> DataFrame:
     The shuffle files of the step go as soon as it is written, so the disk holds
     those of one step at a time.
     """
-    with _settings(df.sparkSession, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true"):
+    with _settings(
+        df.sparkSession, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true",
+        spark__sql__parquet__compression__codec="zstd",
+    ):
         return stored(df, name)
+
+
+def forget(finished: DataFrame) -> None:
+    """Removes the table that ``step`` wrote for ``finished``, once every later step has read it."""
+    for folder in {posixpath.dirname(f) for f in finished.inputFiles()}:
+        remove_own_folder(finished.sparkSession, folder)
