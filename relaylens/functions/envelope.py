@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from relaylens.schemas import CORRUPT_FIELD, ENVELOPE_SCHEMA, TAGS_TYPE
+from relaylens.schemas import ENVELOPE_SCHEMA, TAGS_TYPE
 
 # Integer text: optional sign and decimal digits only ("21k", "1.5" and "x" are not integers).
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -18,22 +19,20 @@ ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{
 
 
 def parse_envelope(payload: Column) -> Column:
-    """The envelope as a struct of text fields plus the corrupt-record marker.
+    """The envelope as a struct of text fields; null unless the payload is one JSON object.
 
-    A truncated document or a JSON value that is not an object leaves every field
-    null and fills ``_corrupt_record``.
+    The payload is parsed as the only element of a list, so that a truncated document,
+    another kind of value and text after the object all fail.
     """
-    return F.from_json(payload, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    alone = F.from_json(
+        F.concat(F.lit("["), payload, F.lit("]")), ArrayType(ENVELOPE_SCHEMA), {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(alone) == 1, F.get(alone, 0))
 
 
 def is_json_object(payload: Column, envelope: Column) -> Column:
     """True when the payload parsed as one JSON object."""
-    return (
-        payload.isNotNull()
-        & (F.length(F.trim(payload)) > 0)
-        & envelope.isNotNull()
-        & envelope[CORRUPT_FIELD].isNull()
-    )
+    return payload.isNotNull() & envelope.isNotNull()
 
 
 def is_integer_text(text: Column) -> Column:
@@ -63,8 +62,7 @@ def parse_tags(text: Column) -> Column:
     as null, nested values as their JSON text.
     """
     whole = F.from_json(text, TAGS_TYPE)
-    elements = F.from_json(text, "array<string>")
-    arrays_only = F.filter(elements, lambda e: F.startswith(F.ltrim(e), F.lit("[")))
-    parsed = F.transform(arrays_only, lambda e: F.from_json(e, "array<string>"))
-    fallback = F.filter(parsed, lambda e: e.isNotNull())
-    return F.coalesce(whole, fallback)
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    arrays_only = F.filter(elements, lambda e: F.startswith(F.schema_of_variant(e), F.lit("ARRAY")))
+    fallback = F.transform(arrays_only, lambda e: F.try_variant_get(e, "$", "array<string>"))
+    return F.coalesce(F.filter(whole, lambda e: e.isNotNull()), fallback)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.envelope import (
     integer_or_null,
-    is_integer_text,
-    is_iso_datetime,
     is_json_object,
     parse_envelope,
     parse_tags,
@@ -57,8 +55,8 @@ def flatten_events(raw: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         kind_text = _field("kind")
         created_text = _field("createdAt")
-        bad_kind = kind_text.isNotNull() & ~is_integer_text(kind_text)
-        bad_created = created_text.isNotNull() & ~is_iso_datetime(created_text)
+        bad_kind = kind_text.isNotNull() & integer_or_null(kind_text).isNull()
+        bad_created = created_text.isNotNull() & timestamp_or_null(created_text).isNull()
         df = df.where(
             F.when(bad_kind, F.raise_error(F.concat(F.lit("malformed kind: "), kind_text)))
             .when(bad_created, F.raise_error(F.concat(F.lit("malformed createdAt: "), created_text)))

@@ -9,6 +9,8 @@ persisted, so rounds reuse that partitioning instead of re-shuffling the edges.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-7,
     max_rounds: int = 500,
     check_every: int = 5,
     partitions: int | None = None,
@@ -32,7 +34,9 @@ def pagerank(
     """PageRank over distinct directed edges ``src -> dst``; nodes are all endpoints.
 
     rank(v) = (1 - d) / N + d * sum(rank(u) / out(u) for u -> v) + d * dangling / N,
-    iterated until no rank moves by more than ``tolerance``.  Returns ``node, rank``.
+    iterated until no rank moves by more than ``tolerance`` of itself, so that the
+    accuracy doesn't depend on the number of nodes.  Raises an error if that takes more
+    than ``max_rounds``.  Returns ``node, rank``.
     """
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,17 +74,19 @@ def pagerank(
         )
         new = _cut(new)
         if i % check_every == 0 or i == max_rounds:
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             ranks = new.drop("old")
             if delta is not None and delta <= tolerance:
                 break
         else:
             ranks = new.drop("old")
+    else:
+        raise RuntimeError(f"ranks still move after {max_rounds} rounds")
     links.unpersist()
     return ranks.select("node", "rank")
 
 
-def bfs_hops(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def bfs_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Fewest directed hops from any seed (``node``) to every reachable node.
 
     Frontier expansion: each round joins the newly reached nodes with the edges and
@@ -91,7 +97,7 @@ def bfs_hops(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> Data
     links = edges.select("src", "dst").distinct().repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     reached = _cut(seeds.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         step = frontier.select(F.col("node").alias("src")).join(links, "src").select(F.col("dst").alias("node"))
         fresh = _cut(step.distinct().join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop)))
         if fresh.isEmpty():
@@ -102,7 +108,7 @@ def bfs_hops(edges: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> Data
     return reached
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` links from every ``node`` to the end of its chain.
 
     Pointer jumping: each round every unresolved node jumps to its pointer's
@@ -124,9 +130,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = _cut(state)
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(
             F.col("node").alias("ptr"),
             F.col("ptr").alias("t_ptr"),

@@ -86,7 +86,7 @@ def replace_rows(
     (
         spark.read.schema(new_rows.schema).parquet(staging_path)
         .select(*columns)
-        .repartition(partition_col)
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

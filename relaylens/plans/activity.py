@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.sketches import DEFAULT_LG_K, approx_distinct
 from relaylens.operators.flatten import flatten_events, received_since, window_start
-from relaylens.operators.joins import lookup_side
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
 from relaylens.schemas import (
     KIND_CONTACTS,
@@ -181,7 +180,7 @@ def kind_daily_counts(flat: DataFrame, kinds: DataFrame) -> DataFrame:
         F.count_distinct(F.coalesce("pubkey", "npub")).alias("authors"),
     )
     lookup = kinds.select("kind", "kind_name").dropDuplicates(["kind"])
-    joined = counts.join(lookup_side(lookup), "kind", "left")
+    joined = counts.join(lookup, "kind", "left")
     return joined.select("ingestion_date", "kind", "kind_name", "deliveries", "events", "authors")
 
 
@@ -249,12 +248,12 @@ def user_cohort_retention(flat: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Deliveries and a sketched estimate of distinct users per arrival day.
+    """Deliveries and a sketched estimate of distinct users per arrival day; rows without user don't count.
 
     Sketches merge map-side, so cost does not depend on how skewed the users are.
     """
     user = F.coalesce("npub", "pubkey")
-    return flat.groupBy(F.to_date("received_at").alias("day")).agg(
+    return flat.where(user.isNotNull()).groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         approx_distinct(user, lg_k).alias("est_users"),
     )

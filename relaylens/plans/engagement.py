@@ -161,7 +161,8 @@ def top_authors(engagement_rows: DataFrame, limit: int = 100) -> DataFrame:
     """Authors ranked by the total engagement score of their notes."""
     totals = engagement_rows.where(F.col("author_pubkey").isNotNull()).groupBy("author_pubkey").agg(
         F.count(F.lit(1)).alias("notes"),
-        F.sum("engagement_score").alias("total_score"),
+        # added up as decimals, so that equal totals tie
+        F.sum(F.col("engagement_score").cast("decimal(28,6)")).cast("double").alias("total_score"),
         F.sum("reaction_count").alias("reactions"),
         F.sum("repost_count").alias("reposts"),
         F.sum("reply_count").alias("replies"),

@@ -33,7 +33,7 @@ def write_profile_table(flat: DataFrame, path: str, buckets: int = DEFAULT_BUCKE
     """Stores current profiles keyed by ``coalesce(pubkey_hex, npub)``, in hash buckets."""
     (
         _keyed_profiles(latest_profiles(flat), buckets)
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from relaylens.operators.dedup import latest_per_key
 from relaylens.operators.flatten import flatten_events, window_start
-from relaylens.operators.joins import lookup_side
 from relaylens.schemas import FLAT_COLUMNS
 from relaylens.session import use_utc
 from relaylens.sources.raw import read_kinds, read_raw, resolve_as_of
@@ -101,7 +100,7 @@ def with_kind_names(events: DataFrame, kinds: DataFrame) -> DataFrame:
     broadcast and the event side never shuffles.
     """
     lookup = kinds.select("kind", "kind_name").dropDuplicates(["kind"])
-    return events.join(lookup_side(lookup), "kind", "left").select(*events.columns, "kind_name")
+    return events.join(lookup, "kind", "left").select(*events.columns, "kind_name")
 
 
 def event_tag_index(flat: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.functions.profile import PROFILE_FIELDS, parse_content, profile_columns, profile_field
+from relaylens.functions.profile import PROFILE_FIELDS, profile_columns, profile_field
 from relaylens.operators.dedup import first_copy_per_id, latest_per_key
 from relaylens.operators.flatten import flatten_events
 from relaylens.operators.sequence import with_previous_value
@@ -133,7 +133,7 @@ def identity_pairs(flat: DataFrame) -> DataFrame:
 def profile_history(flat: DataFrame) -> DataFrame:
     """Every profile version per user in time order with the previous username."""
     events = first_copy_per_id(flat.where(F.col("kind") == KIND_PROFILE)).where(user_key().isNotNull())
-    username = F.coalesce(profile_field(parse_content(F.col("content")), PROFILE_FIELDS["username"]), F.lit(""))
+    username = F.coalesce(profile_field(F.col("content"), PROFILE_FIELDS["username"]), F.lit(""))
     rows = events.select(user_key().alias("user_key"), F.col("id").alias("event_id"), "created_at", username.alias("username"))
     order = [F.col("created_at").asc_nulls_first(), F.col("event_id").asc()]
     with_prev = with_previous_value(rows, ["user_key"], order, "username", "previous_username")

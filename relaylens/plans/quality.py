@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.envelope import (
-    is_integer_text,
-    is_iso_datetime,
+    integer_or_null,
     is_json_object,
     parse_envelope,
     timestamp_or_null,
@@ -70,16 +69,17 @@ def payload_quality_audit(raw: DataFrame) -> DataFrame:
     obj = is_json_object(F.col("payload"), env)
     tags_text = env["tags"]
     tags_shape = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tags", "variant"))
+    tag_list = F.from_json(tags_text, TAGS_TYPE)
     created = timestamp_or_null(env["createdAt"])
     checks = {
         "missing_id": env["id"].isNull() | (env["id"] == ""),
-        "bad_kind": env["kind"].isNull() | ~is_integer_text(env["kind"]),
-        "bad_created_at": env["createdAt"].isNull() | ~is_iso_datetime(env["createdAt"]),
+        "bad_kind": env["kind"].isNull() | integer_or_null(env["kind"]).isNull(),
+        "bad_created_at": env["createdAt"].isNull() | created.isNull(),
         "missing_npub": env["npub"].isNull(),
         "missing_pubkey": env["pubkey"].isNull(),
         "tags_missing": tags_text.isNull(),
         "tags_native": F.startswith(tags_shape, F.lit("ARRAY")),
-        "tags_bad_element": tags_text.isNotNull() & F.from_json(tags_text, TAGS_TYPE).isNull(),
+        "tags_bad_element": tags_text.isNotNull() & F.coalesce(F.exists(tag_list, lambda e: e.isNull()), F.lit(True)),
         "created_ahead": created > F.col("received_at"),
         "created_late": F.col("received_at") > created + F.expr("INTERVAL 1 DAY"),
     }

@@ -38,7 +38,7 @@ def validate_and_quarantine(raw: DataFrame, flat_path: str, quarantine_path: str
     staged = spark.read.parquet(staging_path)
     valid = staged.where(F.col(REASON).isNull()).select(*FLAT_COLUMNS)
     (
-        valid.repartition("ingestion_date")
+        valid.hint("rebalance", "ingestion_date")
         .sortWithinPartitions("ingestion_date", "kind")
         .write.mode("overwrite")
         .partitionBy("ingestion_date")

@@ -20,9 +20,8 @@ KIND_LOOKUP_SCHEMA = T.StructType(
 # Envelope keys, all read as text and cast afterwards, so that a kind written as
 # "7" survives and a native tags array comes back as its JSON text.
 ENVELOPE_KEYS = ["id", "kind", "npub", "pubkey", "createdAt", "content", "relayUrl", "sig", "tags"]
-CORRUPT_FIELD = "_corrupt_record"
 ENVELOPE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ENVELOPE_KEYS] + [T.StructField(CORRUPT_FIELD, T.StringType())]
+    [T.StructField(k, T.StringType()) for k in ENVELOPE_KEYS]
 )
 
 TAGS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))

@@ -33,7 +33,7 @@ def test_approx_daily_active_users_within_five_percent(spark, request, which):
     flat = _flat(spark, folder)
     got = {r.day: r for r in activity.run_approx_daily_active_users(spark, folder).collect()}
     user = F.coalesce("npub", "pubkey")
-    exact = flat.groupBy(F.to_date("received_at").alias("day")).agg(
+    exact = flat.where(user.isNotNull()).groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct(user).alias("users")
     )
     rows = exact.collect()
