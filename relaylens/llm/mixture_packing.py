@@ -105,7 +105,8 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
                 source, before = name, before if name == source else 0
                 starts.append(before)
                 before += len(x) // 4
-            small = [pack(np.frombuffer(x, "<u4").astype("<u2").tobytes() if max(np.frombuffer(x, "<u4")) < 1 << 16 else x) for x in ids]
+            wide = [np.frombuffer(x, "<u4") for x in ids]
+            small = [pack(x.astype("<u2") if x.max() < 1 << 16 else x) for x in wide]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "source": batch["source"], "before": pa.array(starts, pa.int64()),
                 "n": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(small, pa.binary())})
