@@ -55,6 +55,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return functools.reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _in_partitions(keys: DataFrame, partition_col: str) -> Column:
+    """Condition for the partitions that hold ``keys``, with literal values, so that the
+    scan of the stored table lists and reads no other folder.
+
+    Only partition values (days or buckets) reach the driver, never keys.
+    """
+    values = [r[0] for r in keys.select(partition_col).distinct().collect()]
+    found = F.col(partition_col).isin([v for v in values if v is not None])
+    return found | F.col(partition_col).isNull() if None in values else found
+
+
 def replace_rows(
     new_rows: DataFrame,
     table_path: str,
@@ -76,8 +87,7 @@ def replace_rows(
     replaced_keys = replaced_keys.select(*keys, partition_col).distinct()
     if table_exists(spark, table_path):
         stored = read_table(spark, table_path, new_rows.schema).select(*columns)
-        touched = replaced_keys.select(partition_col).distinct()
-        in_touched = stored.join(touched, _null_safe_on(stored, touched, [partition_col]), "left_semi")
+        in_touched = stored.where(_in_partitions(replaced_keys, partition_col))
         kept = in_touched.join(replaced_keys, _null_safe_on(in_touched, replaced_keys, keys), "left_anti")
         merged = kept.unionByName(new_rows)
     else:

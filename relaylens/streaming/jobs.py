@@ -20,6 +20,7 @@ everything available (``availableNow``) and return the stored result read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +100,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 _KEPT_SCHEMA = "id string, last_kept timestamp, kept_day date"
 
 
-def next_copies(rows: DataFrame, bounds: DataFrame, window: str) -> DataFrame:
-    """Per id, the earliest arrival more than ``window`` after the id's bound (or the
-    earliest arrival at all when the id has no bound): ``id, received_at``."""
-    joined = rows.select("id", "received_at").join(bounds, "id", "left")
+def next_copies(rows: DataFrame, bounds: DataFrame, window: str, first: bool) -> DataFrame:
+    """Per id, the earliest arrival more than ``window`` after the id's bound: ``id, received_at``.
+
+    In the ``first`` round an id without a bound gives its earliest arrival; in later
+    rounds its chain has ended.
+    """
+    joined = rows.select("id", "received_at").join(bounds, "id", "left" if first else "inner")
     later = F.col("bound").isNull() | (F.col("received_at") > F.col("bound") + F.expr(f"INTERVAL {window}"))
     return joined.where(later).groupBy("id").agg(F.min("received_at").alias("received_at"))
 
@@ -122,7 +126,7 @@ def first_copies_of_batch(rows: DataFrame, prior: DataFrame, window_hours: int =
     bounds = prior.select("id", F.col("last_kept").alias("bound"))
     kept_times = None
     while True:
-        step = _materialise(next_copies(keyed, bounds, window))
+        step = _materialise(next_copies(keyed, bounds, window, first=kept_times is None))
         if step.isEmpty():
             break
         kept_times = step if kept_times is None else kept_times.unionByName(step)
@@ -144,12 +148,15 @@ def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str,
     """Appends the kept copies of each micro-batch to ``table_path`` (one folder per
     batch) and records each id's last kept arrival in a state table beside it.
 
-    The state is bounded by a watermark on ``received_at``: a batch reads only the
-    state of days within ``window_hours`` of its earliest arrival (partition
-    pruning by ``kept_day``).  A batch reads only state written by earlier batches
+    The state is bounded by ``received_at``: a batch reads only the state of days
+    within ``window_hours`` of its earliest arrival (partition pruning by
+    ``kept_day``).  State folders that this run wrote are removed once their newest
+    arrival is more than twice ``window_hours`` older than a later batch's earliest, so
+    rows that come up to ``window_hours`` late are still judged exactly.  Folders of
+    earlier runs stay, unread.  A batch reads only state written by earlier batches
     and overwrites its own folders, so a replayed batch writes the same rows.
-    Input is expected in arrival order across micro-batches.
     """
+    finished: dict[str, dt.datetime] = {}
     state_path = table_path.rstrip("/") + "_state"
     flat = flatten_events(raw_stream).select(*FLAT_COLUMNS)
 
@@ -158,7 +165,7 @@ def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str,
         staged = os.path.join(os.path.dirname(state_path), "_staging", f"first-copies-{batch_id}")
         batch.write.mode("overwrite").parquet(staged)
         rows = spark.read.schema(FLAT_SCHEMA).parquet(staged)
-        earliest = rows.agg(F.min("received_at")).first()[0]
+        earliest, newest_arrival = rows.agg(F.min("received_at"), F.max("received_at")).first()
         if earliest is None:
             remove_own_folder(spark, staged)
             return
@@ -173,13 +180,19 @@ def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str,
         kept.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
         written = spark.read.schema(FLAT_SCHEMA).parquet(os.path.join(table_path, f"batch={batch_id}"))
         delta = written.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("received_at").alias("last_kept"))
+        own_state = os.path.join(state_path, f"batch={batch_id}")
         (
             delta.select("id", "last_kept", F.to_date("last_kept").alias("kept_day"))
             .write.mode("overwrite")
             .partitionBy("kept_day")
-            .parquet(os.path.join(state_path, f"batch={batch_id}"))
+            .parquet(own_state)
         )
         remove_own_folder(spark, staged)
+        oldest_needed = earliest - 2 * dt.timedelta(hours=window_hours)
+        for folder in [f for f, newest in finished.items() if newest < oldest_needed - dt.timedelta(days=1)]:
+            remove_own_folder(spark, folder)
+            del finished[folder]
+        finished[own_state] = newest_arrival
 
     writer = _writer(flat, checkpoint).foreachBatch(process)
     return _trigger(writer, available_now, interval).start()

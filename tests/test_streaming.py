@@ -121,6 +121,19 @@ def test_first_copy_dedup_against_brute_force(spark):
     assert ids.count("A") == 3 and ids.count("B") == 1 and ids.count(None) == 3
 
 
+def test_first_copy_state_expires_and_late_copies_are_still_known(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    day = dt.timedelta(days=1)
+    for i, days in enumerate([4, 2, 20]):  # the second file comes two days late
+        _write_file(src, f"{i}.parquet", [(_event("A", 1, "alice", T0), T0 + days * day), (_event(f"n{i}", 1, "bob", T0), T0 + days * day)])
+    begin, read = jobs._file_sink(jobs.start_first_copies, "first_copies")
+    _run(spark, src, begin, out)
+    kept = sorted(r.received_at for r in read(spark, out).where("id = 'A'").collect())
+    assert [(t - kept[0]).days for t in kept] == [0, 16]
+    (state,) = [os.path.join(d, x) for d, names, _ in os.walk(out) for x in names if x.endswith("_state")]
+    assert sorted(x for x in os.listdir(state) if x.startswith("batch=")) == ["batch=2"]
+
+
 def _mart_case(spark, files, start, read, batch):
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     for i, rows in enumerate(files[:-1]):
