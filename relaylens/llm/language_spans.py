@@ -168,12 +168,17 @@ def _best_path(scores: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageScores:
-    """Learns from at most ``texts_per_language`` rows of each ``lang`` of ``labelled`` (``doc_id, text, lang``)."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= texts_per_language)
-    )
+    """Learns from at most ``texts_per_language`` rows of each ``lang`` of ``labelled`` (``doc_id, text, lang``).
+
+    The rows with the smallest hashes of their ids serve.  Each language's number of rows
+    tells below which hash about twice as many lie as are wanted, so only these are sorted.
+    """
+    usable = labelled.where("lang is not null and text is not null").withColumn("place", F.xxhash64("doc_id"))
+    sizes = usable.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))  # one row per language
+    share = F.lit(2.0 * texts_per_language + 50) / F.col("_n")
+    near = usable.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(F.col("place") / 2.0**64 + 0.5 <= share)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    sample = near.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= texts_per_language)
     return LanguageScores.learned([(r.lang, r.text) for r in sample.select("lang", "text").collect()])
 
 
