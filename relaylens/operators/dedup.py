@@ -39,8 +39,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return _pick(df, keys, order, newest=False)
 
 
-def first_copy_per_id(flat: DataFrame) -> DataFrame:
-    """One row per non-null event id: the copy received first (then smallest payload)."""
-    return first_per_key(
-        flat.where(F.col("id").isNotNull()), ["id"], [F.col("received_at"), F.col("raw_payload")]
-    )
+def first_copy_per_id(flat: DataFrame, *columns: str) -> DataFrame:
+    """One row per non-null event id: the copy received first (then smallest payload).
+
+    Only ``columns`` (all by default) are returned and shuffled beside the order.
+    """
+    copies = flat.where(F.col("id").isNotNull())
+    row = F.struct(*(columns or flat.columns)).alias("row")
+    first = F.min(F.struct("received_at", "raw_payload", row)).alias(_PICK)
+    return copies.groupBy(F.col("id").alias("_k0")).agg(first).select(f"{_PICK}.row.*")

@@ -178,7 +178,7 @@ def author_reach(flat: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     Credits are first reduced to (note, user) counts, so a viral note is one row
     per distinct user before it meets the notes.
     """
-    rows = first_copy_per_id(received_since(flat, window_start(as_of, lookback_days)))
+    rows = first_copy_per_id(received_since(flat, window_start(as_of, lookback_days)), "id", "kind", "npub", "pubkey", "tags")
     notes = rows.where((F.col("kind") == KIND_NOTE) & F.col("pubkey").isNotNull()).select(
         F.col("id").alias("note_id"), F.col("pubkey").alias("author_pubkey")
     )
@@ -204,7 +204,7 @@ def daily_top_notes(flat: DataFrame, per_day: int = 10) -> DataFrame:
     ``row_number() <= k`` per day lets Spark keep a partial top-k per map task
     before the shuffle, so a busy day never ships all its notes to one task.
     """
-    rows = first_copy_per_id(flat)
+    rows = first_copy_per_id(flat, "id", "kind", "received_at", "tags")
     credits = e_credits(rows, [KIND_REACTION, KIND_REPOST, KIND_ZAP], ["kind", F.to_date("received_at").alias("day")])
     counts = credits.groupBy("day", "note_id").agg(
         F.count_if(F.col("kind") == KIND_REACTION).alias("reactions"),
@@ -247,7 +247,7 @@ def approx_unique_reactors(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFra
 
 
 def _hashtag_uses(flat: DataFrame) -> DataFrame:
-    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE))
+    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE), "id", "npub", "pubkey", "received_at", "tags")
     topics = F.filter(F.col("tags"), lambda t: (F.get(t, 0) == F.lit("t")) & F.get(t, 1).isNotNull())
     exploded = notes.select("id", "npub", "pubkey", "received_at", F.explode(topics).alias("tag"))
     hashtag = F.lower(F.regexp_replace(F.get("tag", 1), r"^\s+|\s+$", ""))

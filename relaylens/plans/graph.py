@@ -175,7 +175,7 @@ def social_graph_history(flat: DataFrame) -> DataFrame:
     run of consecutive lists, so each run is one group.  The run ends at the next
     list of the user, which lacks the key.
     """
-    rows = first_copy_per_id(flat.where(F.col("kind") == KIND_CONTACTS)).where(
+    rows = first_copy_per_id(flat.where(F.col("kind") == KIND_CONTACTS), "id", "npub", "created_at", "tags").where(
         F.col("npub").isNotNull() & F.col("created_at").isNotNull()
     )
     lists = sequence_number(
@@ -251,7 +251,7 @@ def trust_hops_from_seeds(edges: DataFrame, counts: DataFrame, seeds: int = 5) -
 
 def reply_thread_roots(flat: DataFrame) -> DataFrame:
     """Root and depth of every note's reply thread, following first ``e`` tags."""
-    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE))
+    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE), "id", "tags")
     parent = F.get(F.get(F.filter(tags_named(F.col("tags"), "e"), lambda t: F.get(t, 1).isNotNull()), 0), 1)
     resolved = resolve_roots(notes.select(F.col("id").alias("node"), parent.alias("parent")))
     return resolved.select(
@@ -271,7 +271,7 @@ def reply_thread_sizes(flat: DataFrame) -> DataFrame:
     per-thread distinct count is combined map-side, so a viral thread holding a
     third of all notes is pre-aggregated before its single reducer.
     """
-    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE)).select(
+    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE), "id", "npub", "pubkey").select(
         F.col("id").alias("note_id"), F.coalesce("pubkey", "npub").alias("author")
     )
     roots = reply_thread_roots(flat).where(F.col("root_note_id").isNotNull())
