@@ -176,17 +176,17 @@ def _anchors(buckets: int, match: int):
                 if not len(first):
                     continue
                 doc = np.searchsorted(offsets, first, "right") - 1
-                # a hash of the whole segment tells anchors with differing surroundings apart
-                places = [first, last + match - 8, (first + last + match - 8) // 2, anchor - 8 * (anchor - first >= 8), last + match - 16, first + 8]
-                content = (last - first + 1 + 64 * (anchor - first)).astype(np.uint64)
+                # the anchor's hash and this one of all bytes before and after tell anchors with differing surroundings apart
+                content = (last - first + 1 + 256 * (anchor - first)).astype(np.uint64)
                 eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-                for p in places:
-                    content = _scramble(content * _MIX[0] + np.ascontiguousarray(eight[p]).view("<u8")[:, 0])
+                for k in range(0, match - GRAM, 8):
+                    for p in (np.minimum(first + k, anchor), np.maximum(last + match - 8 - k, anchor + GRAM - 8)):
+                        content = _scramble(content * _MIX[0] + np.ascontiguousarray(eight[p]).view("<u8")[:, 0])
                 span = ((first - offsets[doc]) << 16 | (anchor - first) << 8 | last - first).astype(np.uint64)
                 order = np.lexsort((doc_id[doc], content, gram))
                 g, c, d = gram[order], content[order], doc[order]
                 same = np.r_[False, (g[1:] == g[:-1]) & (c[1:] == c[:-1])]
-                other = same & np.r_[False, doc_key[d[1:]] != doc_key[d[:-1]]]
+                other = same & np.r_[False, doc_id[d[1:]] != doc_id[d[:-1]]]
                 # of equal segments in this batch one looks for more; the others are known to repeat
                 known = np.empty(len(order), np.uint8)
                 known[order] = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0))

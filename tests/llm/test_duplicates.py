@@ -89,7 +89,29 @@ def test_blank_texts_form_one_group(spark):
     assert {r.doc_id for r in one_of_each_group(_frame(spark, rows)).collect()} == {2, 7}
 
 
-def test_repeated_passages_match_comparing_all_strings(spark, rows):
+def _edited_copies():
+    """Made-up near copies: each differs from its original in one letter, at every place in turn."""
+    rng = random.Random(5)
+    out = []
+    for at in range(300):
+        text = "".join(rng.choice(string.ascii_lowercase) for _ in range(300))
+        out += [(2 * at, text), (2 * at + 1, text[:at] + "#" + text[at + 1 :])]
+    return out
+
+
+def _same_ids():
+    """Made-up rows: two texts with one id share more with each other than with the earlier document."""
+    rng = random.Random(6)
+    out = []
+    for i in range(100):
+        text = "".join(rng.choice(string.ascii_lowercase) for _ in range(120))
+        out += [(2 * i, text[:60] + "#" + text[61:]), (2 * i + 1, text), (2 * i + 1, text + "!")]
+    return out
+
+
+@pytest.mark.parametrize("kind", ["shared", "edited", "same ids"])
+def test_repeated_passages_match_comparing_all_strings(spark, rows, kind):
+    rows = {"shared": lambda: rows, "edited": _edited_copies, "same ids": _same_ids}[kind]()
     first = {}
     for doc_id, text in rows:
         data = (text or "").encode()
