@@ -3,7 +3,8 @@
 One variable-order Markov model learns from the addresses that the rules allow, another
 from those they block.  An address is judged by the difference of its log-likelihoods
 under the two, divided by its length, against the threshold that parts the addresses
-the rules decide with the fewest errors.
+the rules decide with the fewest errors.  The models are tables of every sequence in the
+addresses with its exact counts, so they grow with the input and are joined, never collected.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.llm.block_naming import ascii_lower
@@ -21,8 +22,8 @@ from relaylens.llm.tables import bounded_batches, step
 
 #: Characters that a prediction looks back on, at most.
 ORDER = 5
-_SLOT_BITS = 16
 _BINS = 2000
+_UNIT = float(1 << 32)
 
 
 @dataclass(frozen=True)
@@ -44,75 +45,57 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return ascii_lower(host), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
 
 
-def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """For each byte of the texts: number of the text; by order, slots of its context and of the context with the byte."""
-    pad = b"\0" * ORDER
-    data = np.frombuffer(b"".join(pad + t.encode() + b"\n" for t in texts), np.uint8)
-    sizes = np.array([len(t.encode()) + 1 for t in texts], np.int64)
-    ends = np.cumsum(sizes + ORDER)
-    real = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-    text = np.repeat(np.arange(len(texts)), sizes)
-    slot = lambda value, n: ((value << np.uint64(4) | np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-    before, contexts, grams = np.zeros(len(real), np.uint64), [], []
-    for n in range(ORDER + 1):
-        if n:
-            before |= data[real - n].astype(np.uint64) << np.uint64(8 * n)
-        contexts.append(slot(before, n))
-        grams.append(slot(before | data[real], 8 + n))
-    return text, sizes, contexts, grams
-
-
-def _counts(rows: DataFrame) -> np.ndarray:
-    """How often each slot occurs in ``rows`` (``allowed, text``): model, context or gram, order, slot.
+def _sequences(rows: DataFrame) -> DataFrame:
+    """``row, allowed, seq`` for each byte of the texts of ``rows`` (``row, allowed, text``) and for their ends.
 
-    All rows count; the table's size is fixed.
+    ``seq`` holds the byte in its lowest eight bits and the ``ORDER`` bytes before it above, the nearest lowest.
     """
-    shape = (2, 2, ORDER + 1, 1 << _SLOT_BITS)
-
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
         for batch in batches:
-            allowed = np.array(batch["allowed"].to_pylist(), bool)
-            for model in (0, 1):
-                texts = [t for t, a in zip(batch["text"].to_pylist(), allowed, strict=True) if a == model]
-                if texts:
-                    _, _, contexts, grams = _contexts(texts)
-                    for kind, slots in enumerate((contexts, grams)):
-                        for n, s in enumerate(slots):
-                            total[model, kind, n] += np.bincount(s, minlength=1 << _SLOT_BITS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.reshape(-1)[at])], ["slot", "n"])
-
-    found = rows.mapInArrow(of, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(shape)
-    total.reshape(-1)[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return total
-
-
-def score_texts(counts: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Log-likelihood under the accepting model less that under the rejecting one, per character."""
-    if not texts:
-        return np.zeros(0)
-    text, sizes, contexts, grams = _contexts(texts)
-    logs = []
-    for model in counts:
-        chance = np.full(len(text), 1 / 256)
-        for n in range(ORDER + 1):
-            # longer contexts count the more, the more often they were met
-            seen, with_byte = model[0, n][contexts[n]], model[1, n][grams[n]]
-            chance = (with_byte + 2 * chance) / (np.maximum(seen, with_byte) + 2)
-        logs.append(np.log(chance))
-    return np.bincount(text, logs[1] - logs[0], len(texts)) / sizes
-
-
-def _scored(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    @F.pandas_udf("double")
-    def score(texts):
-        return texts.__class__(score_texts(shared.value, texts.tolist()), dtype="float64")
-
-    return rows.withColumn("score", score("text"))
+            texts = [t.encode() + b"\n" for t in batch["text"].to_pylist()]
+            data = np.frombuffer(b"".join(b"\0" * ORDER + t for t in texts), np.uint8)
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            text = np.repeat(np.arange(len(texts)), sizes)
+            real = np.arange(len(text)) + ORDER * (text + 1)
+            seq = np.zeros(len(text), np.int64)
+            for n in range(ORDER + 1):
+                seq |= data[real - n].astype(np.int64) << 8 * n
+            yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(text)), batch["allowed"].take(pa.array(text)), pa.array(seq)], ["row", "allowed", "seq"])
+
+    return rows.select("row", "allowed", "text").mapInArrow(of, "row bigint, allowed boolean, seq bigint")
+
+
+def _gains(counts: DataFrame) -> DataFrame:
+    """``seq, gain``: log-likelihood of the last byte after the others under the accepting model less that
+    under the rejecting one, in units of 1 / ``_UNIT``.
+
+    ``counts`` (``seq, allowed, blocked``) tells how often each model met a sequence.  Going from short
+    to long contexts, at most 256 rows share a key of the joins and windows.
+    """
+    last = lambda n: F.col("seq").bitwiseAND(F.lit((1 << 8 * n) - 1))
+    context = Window.partitionBy(F.shiftright("seq", 8))
+    # longer contexts count the more, the more often they were met
+    chance = lambda model, before: ((F.col(model) + 2 * before) / (F.col(f"{model}_seen") + 2)).alias(f"{model}_chance")
+    found = None
+    for n in range(ORDER + 1):
+        grams = counts.groupBy(last(n + 1).alias("seq")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        grams = grams.select("*", last(n).alias("shorter"), *[F.sum(m).over(context).alias(f"{m}_seen") for m in ("allowed", "blocked")])
+        if found is None:
+            found = grams.select("seq", *[chance(m, F.lit(1 / 256)) for m in ("allowed", "blocked")])
+        else:
+            before = found.select(F.col("seq").alias("shorter"), F.col("allowed_chance").alias("allowed_before"), F.col("blocked_chance").alias("blocked_before"))
+            found = grams.join(before, "shorter").select("seq", *[chance(m, F.col(f"{m}_before")) for m in ("allowed", "blocked")])
+    return found.select("seq", F.round((F.log("allowed_chance") - F.log("blocked_chance")) * _UNIT).cast("bigint").alias("gain"))
+
+
+def _scored(rows: DataFrame) -> DataFrame:
+    """``rows`` (``row, allowed, text``) with ``score``, the gain per character; those with ``allowed`` not null teach the models."""
+    times = lambda which: F.count_if(F.coalesce(which, F.lit(False)))
+    counts = step(_sequences(rows).groupBy("seq").agg(times(F.col("allowed")).alias("allowed"), times(~F.col("allowed")).alias("blocked")), "url-sequences")
+    gains = step(_gains(counts), "url-gains")
+    # whole numbers add up to the same score in any order
+    scores = _sequences(rows).join(gains, "seq").groupBy("row").agg((F.sum("gain") / F.count(F.lit(1)) / _UNIT).alias("score"))
+    return step(rows.join(scores, "row"), "url-scores")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -128,18 +111,18 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
     first = lambda value: F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in ordered], F.lit(None).cast("string"))
-    rows = step(rows.select("*", first(lambda r: r.host + r.path).alias("rule"), first(lambda r: r.verdict).alias("verdict"), F.concat("host", "path").alias("text")), "urls")
+    rows = rows.select("*", first(lambda r: r.host + r.path).alias("rule"), first(lambda r: r.verdict).alias("verdict"), F.concat("host", "path").alias("text"))
+    rows = step(rows.select("*", (F.col("verdict") == "allow").alias("allowed"), F.monotonically_increasing_id().alias("row")), "urls")
 
-    decided = rows.where("rule is not null").select((F.col("verdict") == "allow").alias("allowed"), "text")
-    counts = _counts(decided)
+    rows = _scored(rows)
+    at = F.floor(F.least(F.greatest("score", F.lit(-5.0)), F.lit(5.0)) * (_BINS / 10)).cast("int")
+    bins = rows.where("rule is not null").groupBy(at.alias("bin")).agg(F.sum(F.col("allowed").cast("int")).alias("allowed"), F.count(F.lit(1)).alias("n")).orderBy("bin").collect()
+    allowed, n = np.array([b.allowed for b in bins]), np.array([b.n for b in bins])
     threshold = -np.inf
-    if counts[:, 0, 0].sum(axis=1).all():
-        at = F.floor(F.least(F.greatest("score", F.lit(-5.0)), F.lit(5.0)) * (_BINS / 10)).cast("int")
-        bins = _scored(decided, counts).groupBy(at.alias("bin")).agg(F.sum(F.col("allowed").cast("int")).alias("allowed"), F.count(F.lit(1)).alias("n")).orderBy("bin").collect()
+    if 0 < allowed.sum() < n.sum():
         # errors when the threshold is each bin's lower edge: allowed ones below, blocked ones from there on
-        allowed, n = np.array([b.allowed for b in bins]), np.array([b.n for b in bins])
         errors = (np.cumsum(allowed) - allowed) / allowed.sum() + ((n - allowed)[::-1].cumsum()[::-1]) / (n - allowed).sum()
         threshold = bins[int(errors.argmin())].bin / (_BINS / 10)
-    others = _scored(rows.where("rule is null"), counts).withColumn("verdict", F.when(F.col("score") >= F.lit(float(threshold)), "allow").otherwise("block"))
-    return rows.where("rule is not null").withColumn("score", F.lit(None).cast("double")).unionByName(others).select(
-        "page_id", "host", "path", "rule", "verdict", "score")
+    judged = F.when(F.col("score") >= F.lit(float(threshold)), "allow").otherwise("block")
+    return rows.select(
+        "page_id", "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), F.when(F.col("rule").isNull(), F.col("score")).alias("score"))

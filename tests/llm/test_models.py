@@ -1,6 +1,8 @@
 """Languages, page text, address verdicts and vector search: held-out accuracy or brute force."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -62,6 +64,42 @@ def test_rules_decide_and_models_judge_the_rest(spark):
     assert (got[6].verdict, got[7].verdict) == ("allow", "block")
 
 
+def test_address_scores_match_counting_every_sequence(spark):
+    rng = random.Random(7)
+    name = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789-é") for _ in range(12))
+    hosts = [f"{name()}.{top}/{name()}" for top in ("com", "net", "org") for _ in range(700)]
+    rows = spark.createDataFrame([(i, "http://" + h) for i, h in enumerate(hosts)], "page_id long, url string").repartition(3)
+    got = {r.page_id: r for r in judge_urls(rows, [Rule("allow", "com", "/"), Rule("block", "net", "/")]).collect()}
+
+    places = lambda text: [(b"\0" * 5 + text.encode() + b"\n")[i : i + 6] for i in range(len(text.encode()) + 1)]
+    grams, contexts = {"com": Counter(), "net": Counter()}, {"com": Counter(), "net": Counter()}
+    for model in grams:
+        for h in hosts:
+            if f".{model}/" in h:
+                for p in places(h):
+                    grams[model].update(p[5 - n :] for n in range(6))
+                    contexts[model].update((n, p[5 - n : 5]) for n in range(6))
+
+    def log_chance(model, p):
+        chance = 1 / 256
+        for n in range(6):
+            chance = (grams[model][p[5 - n :]] + 2 * chance) / (contexts[model][n, p[5 - n : 5]] + 2)
+        return math.log(chance)
+
+    assert len(got) == len(hosts)
+    for i, h in enumerate(hosts):
+        if ".org/" in h:
+            want = sum(log_chance("com", p) - log_chance("net", p) for p in places(h)) / len(places(h))
+            assert abs(got[i].score - want) < 1e-6
+
+
+def test_addresses_without_examples_are_allowed(spark):
+    rows = spark.createDataFrame([(1, "http://a.org/x"), (1, "http://a.org/x"), (None, None)], "page_id long, url string")
+    for rules in ([], [Rule("allow", "com", "/")], [Rule("block", "org", "/y")]):
+        assert [r.verdict for r in judge_urls(rows, rules).collect()] == ["allow"] * 3
+    assert judge_urls(rows.limit(0), []).count() == 0
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(4)
     v = rng.integers(-40, 40, (600, 12)).astype(float) / 32
