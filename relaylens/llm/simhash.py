@@ -195,10 +195,13 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3
 
 
 def one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stay: of every group the document that names it.
+    """One row of ``docs`` for every group: of the rows with its smallest doc_id, or of those without id if it has no other.
 
-    Rows that repeat that document's id stay only once; a group without any id keeps one row.
+    Rows are told apart by numbers of their own, so repeated and null ids never join groups.
     """
-    named = near_duplicates(docs, words_per_shingle, radius).select(F.col("component_id").alias("_id")).distinct()
-    kept = docs.join(named, docs["doc_id"].eqNullSafe(named["_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    numbered = step(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), words_per_shingle, radius)
+    rows = numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    named = rows.groupBy("component_id").agg(first["_row"].alias("_row")).select("_row")
+    return numbered.join(named, "_row", "left_semi").select(*docs.columns)

@@ -89,6 +89,13 @@ def test_blank_texts_form_one_group(spark):
     assert {r.doc_id for r in one_of_each_group(_frame(spark, rows)).collect()} == {2, 7}
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    texts = ["red apples fall from old trees", "seven ships sail north at dawn", "nobody reads long letters any more"]
+    rows = [(None, t) for t in texts] + [(5, "quiet rivers run below the bridge"), (5, "a clock strikes nine in the hall"), (None, texts[0]), (8, texts[1]), (8, texts[1]), (3, texts[1])]
+    got = [(r.doc_id, r.text) for r in one_of_each_group(_frame(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted([(None, texts[0]), (3, texts[1]), (None, texts[2]), *rows[3:5]], key=str)
+
+
 def _edited_copies():
     """Made-up near copies: each differs from its original in one letter, at every place in turn."""
     rng = random.Random(5)
