@@ -99,7 +99,7 @@ class LanguageScores:
     def remember(self, words: set[str]) -> None:
         """Works out the scores of words not met before."""
         new = [w for w in words if w not in self._place]
-        if not new:
+        if not new or not self.languages:
             return
         scores = np.zeros((len(new), len(self.languages)), np.float32)
         for row, slot in letter_sequences(new):
