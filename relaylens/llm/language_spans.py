@@ -136,7 +136,8 @@ class LanguageScores:
         best = int(scores.sum(axis=0).argmax())
         gain = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
         before = np.vstack([np.zeros((1, gain.shape[1])), gain[:-1]])
-        if (gain - np.minimum.accumulate(before, axis=0)).max() <= SWITCH:
+        # the first and last stretch of a mixed labelling share one change; each one between them costs another
+        if gain.max() + (gain[-1] - before).max() <= SWITCH and (gain - np.minimum.accumulate(before, axis=0)).max() <= SWITCH:
             return [(0, len(words), self.languages[best])]
         path = _best_path(scores)
         cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(words)]

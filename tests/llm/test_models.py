@@ -1,5 +1,6 @@
 """Languages, page text, address verdicts and vector search: held-out accuracy or brute force."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from relaylens.llm.language_spans import learn_languages, predict_languages, script_of
+from relaylens.llm.language_spans import SWITCH, LanguageScores, learn_languages, predict_languages, script_of
 from relaylens.llm.page_text import extract_pages, learn_labeller
 from relaylens.llm.pivot_search import scaled_vectors, top_inner_products
 from relaylens.llm.url_filter import Rule, judge_urls
@@ -32,6 +33,19 @@ def test_scripts_narrow_the_languages(spark):
     assert [script_of(w) for w in ("1a", "Я", "字", "...")] == ["latin", "cyrillic", "han", None]
 
 
+def test_no_labelling_of_a_short_text_scores_better_than_its_spans():
+    rng = np.random.default_rng(8)
+    words = list("abcdef")
+    ways = np.array(list(itertools.product(range(3), repeat=len(words))))
+    changes = (np.diff(ways) != 0).sum(axis=1)
+    for _ in range(500):
+        table = rng.normal(0, 6, (2, 3)).repeat(3, axis=0) + rng.normal(0, 2, (6, 3))
+        scores = LanguageScores(["x", "y", "z"], table, {}, dict(zip(words, range(6))), table)
+        spans = scores.spans(" ".join(words))
+        got = sum(table[a:b, "xyz".index(language)].sum() for a, b, language in spans) - SWITCH * (len(spans) - 1)
+        assert abs(got - (table[np.arange(6), ways].sum(axis=1) - SWITCH * changes).max()) < 1e-6
+
+
 def test_main_text_in_known_and_made_up_layouts(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     labeller = learn_labeller(pages)
