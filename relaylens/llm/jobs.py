@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.llm import block_naming, language_spans, linear_bpe, mixture_packing, page_text, pivot_search, simhash, suffix_dedup, token_files, url_filter
+from relaylens.llm import block_naming, language_spans, linear_bpe, mixture_packing, page_text, pivot_search, simhash, suffix_dedup, token_files, url_filter, vector_clusters
 from relaylens.llm.linear_bpe import default_file
 from relaylens.llm.tables import read_table
 from relaylens.llm.url_filter import Rule
@@ -80,3 +80,9 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte passages that an earlier one holds."""
     return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def run_vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the 64-dimensional vectors, after three rounds."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return vector_clusters.cluster_vectors(vector_clusters.whole_vectors(vectors, dimensions=64, scale=64))
