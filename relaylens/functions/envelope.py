@@ -6,11 +6,11 @@ whole-stage code generation and Catalyst can prune envelope keys nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from relaylens.schemas import ENVELOPE_SCHEMA, TAGS_TYPE
+from relaylens.schemas import TAGS_TYPE
 
 # Integer text: optional sign and decimal digits only ("21k", "1.5" and "x" are not integers).
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -18,21 +18,20 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
-def parse_envelope(payload: Column) -> Column:
-    """The envelope as a struct of text fields; null unless the payload is one JSON object.
+def with_parsed(df: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Adds ``name``: the JSON object in column ``text`` as a struct; null unless that is the whole text.
 
-    The payload is parsed as the only element of a list, so that a truncated document,
-    another kind of value and text after the object all fail.
+    The text is parsed as the first of two list elements, of which the second carries a
+    checksum of the text.  A truncated document, another kind of value and anything behind the
+    object all change what the list holds.  Exploding a list of one parses each row once: no
+    later filter or column takes a copy of the parsing along, and every row stays.
     """
-    alone = F.from_json(
-        F.concat(F.lit("["), payload, F.lit("]")), ArrayType(ENVELOPE_SCHEMA), {"allowSingleQuotes": "false"}
-    )
-    return F.when(F.size(alone) == 1, F.get(alone, 0))
-
-
-def is_json_object(payload: Column, envelope: Column) -> Column:
-    """True when the payload parsed as one JSON object."""
-    return payload.isNotNull() & envelope.isNotNull()
+    key, mark = schema.names[0], F.xxhash64(text).cast("string")
+    whole = F.concat(F.lit("["), F.col(text), F.lit(f', {{"{key}": "'), mark, F.lit('"}]'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.array(F.from_json(whole, ArrayType(schema), options))
+    found = F.transform(parsed, lambda x: F.when((F.size(x) == 2) & (F.get(x, 1)[key].cast("string") == mark), F.get(x, 0)))
+    return df.select("*", F.explode(found).alias(name))
 
 
 def is_integer_text(text: Column) -> Column:

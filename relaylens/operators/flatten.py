@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.envelope import (
     integer_or_null,
-    is_json_object,
-    parse_envelope,
     parse_tags,
     timestamp_or_null,
+    with_parsed,
 )
-from relaylens.schemas import FLAT_COLUMNS
+from relaylens.schemas import ENVELOPE_SCHEMA, FLAT_COLUMNS
 
 _ENV = "_env"
 
 
 def _with_envelope(raw: DataFrame) -> DataFrame:
-    env = parse_envelope(F.col("payload"))
-    return raw.withColumn(_ENV, F.when(is_json_object(F.col("payload"), env), env))
+    return with_parsed(raw, "payload", ENVELOPE_SCHEMA, _ENV)
 
 
 def _field(name: str) -> Column:

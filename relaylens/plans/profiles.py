@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.functions.profile import PROFILE_FIELDS, profile_columns, profile_field
+from relaylens.functions.profile import PROFILE_FIELDS, with_profile_fields
 from relaylens.operators.dedup import first_copy_per_id, latest_per_key
 from relaylens.operators.flatten import flatten_events
 from relaylens.operators.sequence import with_previous_value
@@ -30,13 +30,8 @@ def latest_profile_events(flat: DataFrame) -> DataFrame:
 
 def parse_profiles(events: DataFrame) -> DataFrame:
     """Profile rows from kind-0 events; only these rows' content is parsed."""
-    return events.select(
-        "npub",
-        F.col("pubkey").alias("pubkey_hex"),
-        F.col("id").alias("event_id"),
-        "created_at",
-        *profile_columns(F.col("content")),
-    )
+    keyed = events.select("npub", F.col("pubkey").alias("pubkey_hex"), F.col("id").alias("event_id"), "created_at", "content")
+    return with_profile_fields(keyed).drop("content")
 
 
 def latest_profiles(flat: DataFrame) -> DataFrame:
@@ -132,9 +127,9 @@ def identity_pairs(flat: DataFrame) -> DataFrame:
 
 def profile_history(flat: DataFrame) -> DataFrame:
     """Every profile version per user in time order with the previous username."""
-    events = first_copy_per_id(flat.where(F.col("kind") == KIND_PROFILE)).where(user_key().isNotNull())
-    username = F.coalesce(profile_field(F.col("content"), PROFILE_FIELDS["username"]), F.lit(""))
-    rows = events.select(user_key().alias("user_key"), F.col("id").alias("event_id"), "created_at", username.alias("username"))
+    events = first_copy_per_id(flat.where(F.col("kind") == KIND_PROFILE), "id", "pubkey", "npub", "created_at", "content").where(user_key().isNotNull())
+    keyed = events.select(user_key().alias("user_key"), F.col("id").alias("event_id"), "created_at", "content")
+    rows = with_profile_fields(keyed, "username").drop("content")
     order = [F.col("created_at").asc_nulls_first(), F.col("event_id").asc()]
     with_prev = with_previous_value(rows, ["user_key"], order, "username", "previous_username")
     return with_prev.withColumn(

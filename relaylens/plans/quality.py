@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from relaylens.functions.envelope import (
     integer_or_null,
-    is_json_object,
-    parse_envelope,
     timestamp_or_null,
+    with_parsed,
 )
 from relaylens.operators.flatten import flatten_events
 from relaylens.plans.activity import USER_ACTIVITY_SQL, user_activity
 from relaylens.plans.engagement import CONTENT_ENGAGEMENT_SQL, content_engagement
 from relaylens.plans.ingest import FLAT_EVENTS_SQL
-from relaylens.schemas import TAGS_TYPE
+from relaylens.schemas import ENVELOPE_SCHEMA, TAGS_TYPE
 from relaylens.session import use_utc
 from relaylens.sources.raw import read_raw, resolve_as_of
 
@@ -65,10 +65,13 @@ def raise_on_failure(audit: DataFrame) -> None:
 
 def payload_quality_audit(raw: DataFrame) -> DataFrame:
     """Per ingestion day: how many deliveries fail or bend each envelope rule."""
-    env = parse_envelope(F.col("payload"))
-    obj = is_json_object(F.col("payload"), env)
-    tags_text = env["tags"]
-    tags_shape = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tags", "variant"))
+    # as a variant the tags tell whether they came as a list or as text
+    fields = [StructField(f.name, VariantType() if f.name == "tags" else f.dataType) for f in ENVELOPE_SCHEMA.fields]
+    raw = with_parsed(raw, "payload", StructType(fields), "_env")
+    env = F.col("_env")
+    obj = env.isNotNull()
+    tags_text = F.try_variant_get(env["tags"], "$", "string")
+    tags_shape = F.schema_of_variant(env["tags"])
     tag_list = F.from_json(tags_text, TAGS_TYPE)
     created = timestamp_or_null(env["createdAt"])
     checks = {

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from relaylens.functions.profile import profile_columns
+from relaylens.functions.profile import with_profile_fields
 from relaylens.operators.flatten import flatten_events, flatten_with_reason
 from relaylens.operators.graph import bfs_hops
 from relaylens.plans.engagement import top_authors
@@ -24,9 +24,10 @@ def _raw(spark, *payloads):
 
 def test_only_one_whole_json_object_is_an_envelope(spark):
     good = json.dumps(GOOD)
-    payloads = [good, good + " more", good + "," + good, "{'id': 'a'}", "[]", '"text"', good[:-5], "", None, f" {good}\n"]
+    behind = [" more", "," + good, "]", "] more", "}", ', {"id": "a"}] more', ' "a"', ": 1}"]
+    payloads = [good, *[good + b for b in behind], "{'id': 'a'}", "[]", '"text"', good[:-5], "", None, f" {good}\n"]
     got = [r.reason for r in flatten_with_reason(_raw(spark, *payloads)).select("reason").collect()]
-    assert got == [None, *["bad_json"] * 7, "null_payload", None]
+    assert got == [None, *["bad_json"] * 13, "null_payload", None]
 
 
 def test_tags_keep_only_arrays(spark):
@@ -41,10 +42,23 @@ def test_strict_parsing_fails_on_impossible_values(spark, bad):
         flatten_events(_raw(spark, GOOD | bad), strict=True).collect()
 
 
-def test_profile_text_stays_as_written(spark):
-    contents = ['{"name": 1.50, "about": "x"}', '{"name": "a", "name": "a", "nip05": "n"}', '{"name": {"a": 1}, "about": [1]}', "no json", '{"name": "{x}", "picture": null}']
-    got = spark.createDataFrame([(c,) for c in contents], "content string").select(*profile_columns(F.col("content"))).collect()
-    assert [(r.username, r.description, r.nip05) for r in got] == [("1.50", "x", None), ("a", "", "n"), ("", "", None), ("", "", None), ("{x}", "", None)]
+@pytest.mark.parametrize(("content", "username", "nip05"), [
+    ('{"name": 1.50, "nip05": "n"}', "1.50", "n"),
+    ('{"name": "a", "name": "[tag] bob"}', "[tag] bob", None),
+    ('{"name": {"a": 1}, "nip05": [1]}', "", None),
+    ('{"name": "{x}", "nip05": null}', "{x}", None),
+    ('{"name": "bob"} junk', "", None),
+    ('{"name": "bob"}] junk', "", None),
+    ('{"a": {"name": 1.0}, "name": 1}', "1", None),
+    ('{"name": 1, "a": {"name": 1.0, "b": [{"name": 1.00}]}, "c": "}, \\"name\\": 1.000, {"}', "1", None),
+    ('{"name": 12345678901234567890.10, "nip05": -1.0E+2}', "12345678901234567890.10", "-1.0E+2"),
+    ('{"name": true}', "true", None),
+    ('{"name": " Bob\\n"}', " Bob\n", None),
+    ("{'name': 'bob'}", "", None), ("no json", "", None), ("[]", "", None), (None, "", None),
+])
+def test_profile_text_stays_as_written(spark, content, username, nip05):
+    row = with_profile_fields(spark.createDataFrame([(content,)], "content string")).first()
+    assert (row.username, row.description, row.nip05) == (username, "", nip05)
 
 
 def test_equal_totals_tie_by_author(spark):
