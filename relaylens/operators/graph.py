@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.operators.sequence import sequence_number, stored
 from relaylens.session import work_dir
 
 
@@ -162,3 +163,61 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("depth")).alias("depth"),
         F.when(F.col("done"), F.col("missing")).otherwise(F.lit(False)).alias("missing"),
     )
+
+
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct edges with numbers in place of keys, and the accounts as ``key, n``.
+
+    Numbers follow the order of the keys, start at 1 and leave no gaps.  They take an eighth
+    of the room of a 64-digit key, which every later shuffle of the graph saves.
+    """
+    edges = stored(edges.select("src", "dst").distinct(), "edges")
+    keys = edges.select(F.col("src").alias("key")).union(edges.select("dst")).distinct()
+    nodes = stored(sequence_number(keys, [], [F.col("key")], "n"), "accounts")
+    end = lambda side: nodes.select(F.col("key").alias(side), F.col("n").alias(f"{side}_n"))
+    both = edges.join(end("src"), "src").join(end("dst"), "dst")
+    return stored(both.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")), "numbered-edges"), nodes
+
+
+def count_triangles(edges: DataFrame) -> DataFrame:
+    """For every node its ``links`` (nodes on an edge with it, in either direction) and the ``triangles`` it is part of.
+
+    Each link points from the node with fewer links to the one with more, so that even a hub points
+    to few nodes (at most the square root of twice the number of links), and every triangle is
+    found once, where the lists of a link's two ends overlap.  Returns ``n, links, triangles``.
+    """
+    both = edges.select("src", "dst").union(edges.select("dst", "src")).where("src != dst").distinct()
+    degrees = stored(both.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("links")), "links")
+    end = lambda side: degrees.select(F.col("n").alias(side), F.struct("links", "n").alias(f"{side}_rank"))
+    up = both.where("src < dst").join(end("src"), "src").join(end("dst"), "dst")
+    ends = F.struct(F.least("src_rank", "dst_rank").alias("low"), F.greatest("src_rank", "dst_rank").alias("high"))
+    up = stored(up.select(ends.alias("e")).select(F.col("e.low.n").alias("low"), F.col("e.high.n").alias("high")), "directed-links")
+    lists = up.groupBy("low").agg(F.collect_list("high").alias("above"))
+    third = F.array_intersect("above", "above_high").alias("third")
+    found = up.join(lists, "low").join(lists.select(F.col("low").alias("high"), F.col("above").alias("above_high")), "high")
+    found = found.select("low", "high", third).where(F.size("third") > 0)
+    one = F.transform("third", lambda n: F.struct(n.alias("n"), F.lit(1).alias("t")))
+    ends = F.array(*[F.struct(F.col(c).alias("n"), F.size("third").alias("t")) for c in ("low", "high")])
+    counts = found.select(F.inline(F.concat(ends, one))).groupBy("n").agg(F.sum("t").alias("triangles"))
+    return degrees.join(counts, "n", "left").select("n", "links", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+
+
+def spread_labels(links: DataFrame, max_rounds: int) -> DataFrame:
+    """Label propagation over links that stand in both directions (``src, dst``); returns ``node, label``.
+
+    Every node starts with its own label.  In each round all nodes at once take the label most
+    frequent among their neighbours' and their own, of equally frequent ones the smallest.  It
+    ends with the first round that changes nothing, at the latest after ``max_rounds``.
+    """
+    links = stored(links.select("src", "dst").distinct(), "links")
+    labels = _cut(links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    for _ in range(max_rounds):
+        heard = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
+        # counted per label first, so a node with very many neighbours is added up before the shuffle
+        votes = heard.union(labels).groupBy("node", "label").agg(F.count(F.lit(1)).alias("votes"))
+        chosen = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label")).alias("best")).select("node", F.col("best.label").alias("new"))
+        after = _cut(labels.join(chosen, "node"))
+        labels = after.select("node", F.col("new").alias("label"))
+        if after.where("label != new").isEmpty():
+            break
+    return labels

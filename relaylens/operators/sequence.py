@@ -19,7 +19,7 @@ exactly as with ``row_number``.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,26 +44,42 @@ def _same(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one within its key by ``order``."""
+    added = _running(df, keys, order, value.cast("bigint"), F.sum, name)
+    parts = [F.coalesce(F.col(f"{name}.{part}"), F.lit(0)) for part in ("near", "earlier")]
+    return added.select(*df.columns, (parts[0] + parts[1]).alias(name))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` of the rows before this one within its key by ``order``; null if none has one."""
+    added = _running(df, keys, order, value, F.max, name)
+    return added.select(*df.columns, F.greatest(f"{name}.near", f"{name}.earlier").alias(name))
+
+
+def _running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, fold: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Adds ``name``: ``fold`` of ``value`` over the key's rows ``near`` (before this one in its range) and in ``earlier`` ranges."""
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     ranged = stored(
-        df.withColumn("_value", value.cast("bigint")).repartitionByRange(*key_order, *order)
+        df.withColumn("_value", value).repartitionByRange(*key_order, *order)
         .withColumn(_PID, F.spark_partition_id()),
         "ranges",
     )
     before = Window.partitionBy(*keys, _PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum("_value").over(before), F.lit(0)))
+    local = ranged.withColumn(_LOCAL, fold("_value").over(before))
     earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*keys, _PID).agg(F.sum("_value").alias("_n"))
+        ranged.groupBy(*keys, _PID).agg(fold("_value").alias("_n"))
         .select(
             *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
             F.col(_PID).alias("_opid"),
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+            fold("_n").over(earlier).alias("_offset"),
         )
     )
     on = _same(local, offsets, [(k, f"_ok{i}") for i, k in enumerate(keys)]) if keys else F.lit(True)
     joined = local.join(offsets, on & (local[_PID] == offsets["_opid"]), "inner")
-    return joined.select(*[local[c] for c in df.columns], (local[_LOCAL] + offsets["_offset"]).alias(name))
+    found = F.struct(local[_LOCAL].alias("near"), offsets["_offset"].alias("earlier"))
+    return joined.select(*[local[c] for c in df.columns], found.alias(name))
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:

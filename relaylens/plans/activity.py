@@ -247,6 +247,29 @@ def user_cohort_retention(flat: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting_weekly(flat: DataFrame) -> DataFrame:
+    """Explains each week's active users: new, retained from the week before, returning after a break, or lost.
+
+    A user's active weeks (Mondays) are gathered once, a set bounded by the calendar, and
+    each week then only looks at its neighbours in that list.  Weeks without anyone appear too.
+    """
+    user, week = F.coalesce("npub", "pubkey"), F.date_trunc("week", "received_at").cast("date")
+    weeks = flat.where(user.isNotNull()).groupBy(user.alias("user")).agg(F.sort_array(F.collect_set(week)).alias("weeks"))
+    active = weeks.select(F.posexplode("weeks").alias("i", "week"), "weeks")
+    before, after = F.get("weeks", F.col("i") - 1), F.get("weeks", F.col("i") + 1)
+    since = F.datediff("week", before)
+    steps = active.select("week", before.isNull().alias("new"), (since == 7).alias("retained"), (since > 7).alias("returning"),
+                          (after.isNull() | (F.datediff(after, "week") > 7)).alias("leaves"))
+    names = ["new", "retained", "returning"]
+    counts = steps.groupBy("week").agg(
+        F.count(F.lit(1)).alias("active_users"), *[F.count_if(n).alias(f"{n}_users") for n in names], F.count_if("leaves").alias("leaves"))
+    lost = counts.select(F.date_add("week", 7).alias("week"), F.col("leaves").alias("lost_users"))
+    calendar = counts.agg(F.min("week").alias("lo"), F.max("week").alias("hi")).where("lo is not null").select(
+        F.explode(F.expr("sequence(lo, hi, interval 7 days)")).alias("week"))
+    joined = calendar.join(counts.drop("leaves"), "week", "left").join(lost, "week", "left")
+    return joined.select("week", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["active_users", *[f"{n}_users" for n in names], "lost_users"]])
+
+
 def approx_daily_active_users(flat: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Deliveries and a sketched estimate of distinct users per arrival day; rows without user don't count.
 
@@ -380,6 +403,19 @@ SELECT day,
 FROM cal
 """
 
+GROWTH_ACCOUNTING_WEEKLY_SQL = f"""
+WITH flat AS ({FLAT_EVENTS_SQL}),
+a AS (SELECT DISTINCT coalesce(npub, pubkey) AS u, CAST(date_trunc('week', received_at) AS DATE) AS w FROM flat WHERE coalesce(npub, pubkey) IS NOT NULL),
+c AS (SELECT CAST(unnest(generate_series((SELECT min(w) FROM a), (SELECT max(w) FROM a), INTERVAL 7 DAY)) AS DATE) AS week)
+SELECT week, (SELECT count(*) FROM a WHERE w = week) AS active_users,
+  (SELECT count(*) FROM a WHERE w = week AND NOT EXISTS (SELECT 1 FROM a b WHERE b.u = a.u AND b.w < week)) AS new_users,
+  (SELECT count(*) FROM a WHERE w = week AND EXISTS (SELECT 1 FROM a b WHERE b.u = a.u AND b.w = week - 7)) AS retained_users,
+  (SELECT count(*) FROM a WHERE w = week AND EXISTS (SELECT 1 FROM a b WHERE b.u = a.u AND b.w < week)
+                            AND NOT EXISTS (SELECT 1 FROM a b WHERE b.u = a.u AND b.w = week - 7)) AS returning_users,
+  (SELECT count(*) FROM a WHERE w = week - 7 AND NOT EXISTS (SELECT 1 FROM a b WHERE b.u = a.u AND b.w = week)) AS lost_users
+FROM c
+"""
+
 USER_COHORT_RETENTION_SQL = f"""
 WITH flat AS ({FLAT_EVENTS_SQL}),
 uw AS (SELECT DISTINCT coalesce(npub, pubkey) AS u, CAST(date_trunc('week', received_at) AS DATE) AS w FROM flat
@@ -443,6 +479,11 @@ def run_user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return user_cohort_retention(flatten_events(read_raw(spark, tables_dir)))
 
 
+def run_growth_accounting_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return growth_accounting_weekly(flatten_events(read_raw(spark, tables_dir)))
+
+
 def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return approx_daily_active_users(flatten_events(read_raw(spark, tables_dir)))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from relaylens.functions.profile import PROFILE_FIELDS, with_profile_fields
 from relaylens.operators.dedup import first_copy_per_id, latest_per_key
 from relaylens.operators.flatten import flatten_events
-from relaylens.operators.sequence import with_previous_value
+from relaylens.operators.sequence import running_max, stored, with_previous_value
 from relaylens.plans.graph import follower_counts, follows, latest_contact_lists
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, recent_events
-from relaylens.schemas import KIND_PROFILE
+from relaylens.schemas import KIND_NOTE, KIND_PROFILE
 from relaylens.session import use_utc
 from relaylens.sources.raw import read_raw, resolve_as_of
 
@@ -137,6 +137,28 @@ def profile_history(flat: DataFrame) -> DataFrame:
     )
 
 
+def notes_with_author_profile(flat: DataFrame) -> DataFrame:
+    """Every note with the profile its author had when writing it; null columns where there was none yet.
+
+    Notes and profiles of an author are put in order of creation and each note takes the newest
+    profile before it, whenever that arrived.  The order is kept over many tasks, so an author of a
+    third of all notes doesn't fill one, and only profile ids travel with the notes.
+    """
+    used = ["id", "kind", "pubkey", "created_at"]
+    notes = first_copy_per_id(flat.where(F.col("kind") == KIND_NOTE), *used)
+    dated = flat.where((F.col("kind") == KIND_PROFILE) & F.col("pubkey").isNotNull() & F.col("created_at").isNotNull())
+    versions = stored(first_copy_per_id(dated, *used, "content"), "profile-versions")
+    is_note = F.col("kind") == KIND_NOTE
+    version = F.when(~is_note, F.struct("created_at", "id"))
+    # of equal times the profile comes first
+    order = [F.col("created_at").asc_nulls_first(), is_note.asc(), F.col("id").asc()]
+    dated_notes = running_max(notes.unionByName(versions.select(*used)), ["pubkey"], order, version, "version").where(is_note)
+    fields = with_profile_fields(versions.select(F.col("id").alias("profile_event_id"), "content"), "username", "display_name", "picture", "nip05")
+    named = dated_notes.select(F.col("id").alias("note_id"), F.col("pubkey").alias("pubkey_hex"), F.col("created_at").alias("published_at"), F.col("version.id").alias("profile_event_id"))
+    return named.join(fields.drop("content"), "profile_event_id", "left").select(
+        "note_id", "pubkey_hex", "published_at", "profile_event_id", "username", "display_name", "picture", "nip05")
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -163,6 +185,18 @@ SELECT npub, pubkey AS pubkey_hex, id AS event_id, created_at,
 FROM d
 """
 
+NOTES_WITH_AUTHOR_PROFILE_SQL = f"""
+WITH flat AS ({FLAT_EVENTS_SQL}),
+n AS (SELECT * FROM flat WHERE kind = 1 AND id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, raw_payload) = 1),
+p AS (SELECT *, {_DOC} AS doc FROM (SELECT * FROM flat WHERE kind = 0 AND id IS NOT NULL AND pubkey IS NOT NULL AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, raw_payload) = 1))
+SELECT n.id AS note_id, n.pubkey AS pubkey_hex, n.created_at AS published_at, p.id AS profile_event_id,
+  CASE WHEN p.id IS NOT NULL THEN coalesce({_field_sql("name")}, '') END AS username,
+  {_field_sql("display_name")} AS display_name, {_field_sql("picture")} AS picture, {_field_sql("nip05")} AS nip05
+FROM n LEFT JOIN p ON p.pubkey = n.pubkey AND p.created_at <= n.created_at
+QUALIFY row_number() OVER (PARTITION BY n.id ORDER BY p.created_at DESC NULLS LAST, p.id DESC) = 1
+"""
+
 PROFILE_FREQUENCY_SQL = f"""
 WITH lp AS ({LATEST_PROFILES_SQL})
 SELECT npub, pubkey_hex, username, description,
@@ -255,3 +289,7 @@ def run_identity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_history(_flat(spark, tables_dir))
+
+
+def run_notes_with_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notes_with_author_profile(_flat(spark, tables_dir))

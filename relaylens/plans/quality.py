@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
@@ -131,9 +131,18 @@ def normalise_relay(url):
     return F.regexp_replace(trimmed, "/$", "")
 
 
+def relay_rollup_hourly(flat: DataFrame) -> DataFrame:
+    """Deliveries, distinct events and authors per normalised relay and hour of arrival."""
+    return _relay_traffic(flat, F.date_trunc("hour", "received_at").alias("hour"))
+
+
 def relay_daily_traffic(flat: DataFrame) -> DataFrame:
     """Deliveries, distinct events and authors per normalised relay and arrival day."""
-    return flat.groupBy(F.to_date("received_at").alias("day"), normalise_relay(F.col("relay_url")).alias("relay")).agg(
+    return _relay_traffic(flat, F.to_date("received_at").alias("day"))
+
+
+def _relay_traffic(flat: DataFrame, period: Column) -> DataFrame:
+    return flat.groupBy(period, normalise_relay(F.col("relay_url")).alias("relay")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("id").alias("events"),
         F.count_distinct(F.coalesce("pubkey", "npub")).alias("authors"),
@@ -208,6 +217,8 @@ FROM flat GROUP BY ALL
 """
 
 
+RELAY_ROLLUP_HOURLY_SQL = RELAY_DAILY_TRAFFIC_SQL.replace("CAST(received_at AS DATE) AS day", "date_trunc('hour', received_at) AS hour")
+
 NOT_NULL_AUDIT_SQL = f"""
 WITH ua AS ({USER_ACTIVITY_SQL}), ce AS ({CONTENT_ENGAGEMENT_SQL}),
 t AS (
@@ -253,3 +264,8 @@ def run_arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_relay_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return relay_daily_traffic(flatten_events(read_raw(spark, tables_dir)))
+
+
+def run_relay_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return relay_rollup_hourly(flatten_events(read_raw(spark, tables_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import logging
 import os
 
@@ -9,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.operators.flatten import REASON, flatten_events, flatten_with_reason
+from relaylens.operators.sequence import stored
 from relaylens.plans import activity, engagement, graph, ingest, profiles, quality, zaps
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, FLAT_UNION_SQL
 from relaylens.schemas import FLAT_COLUMNS
 from relaylens.session import run_folder, use_utc
-from relaylens.sources.flat_table import load_full, load_incremental, read_flat_table, table_folder
+from relaylens.sources.flat_table import load_full, load_incremental, read_flat_table, replace_partitions, table_folder
 from relaylens.sources.raw import read_raw, read_raw_union, resolve_as_of
 
 log = logging.getLogger(__name__)
@@ -132,6 +135,77 @@ def warehouse_build(raw: DataFrame, as_of, root: str, lookback_days: int = 90, f
     return audit
 
 
+def refresh_report(built: dict[str, DataFrame], audit: DataFrame) -> DataFrame:
+    """One row per model: its rows, and the nulls that its data tests found (null for a model without tests)."""
+    counts = functools.reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(model).alias("model"), "row_count") for model, df in built.items()])
+    nulls = audit.groupBy("model").agg(F.sum("null_count").alias("null_count"))
+    return counts.join(nulls, "model", "left").select(
+        "model", "row_count", "null_count", (F.coalesce("null_count", F.lit(0)) == 0).alias("passed"))
+
+
+def nightly_refresh(raw: DataFrame, as_of, root: str) -> DataFrame:
+    """The scheduled run of an existing warehouse under ``root``; returns the report, one row per model.
+
+    Newly arrived partitions of ``raw`` are loaded into the stored flat table, every model is built
+    from that table alone (the raw log is parsed only for the new partitions), and the data tests
+    run when all models are written.  A failed test is logged and reported; it keeps no model from
+    being written.  Running it again, also after a run that broke off, gives the same tables.
+    """
+    stored_events = load_incremental(flatten_events(raw), table_folder(root, "flat_events"), as_of)
+    built = build_models(stored_events, stored_events, as_of, table_folder(root, "models"))
+    audit = quality.not_null_audit({m: built[m] for m in quality.NOT_NULL_TESTS})
+    report_path = table_folder(root, "refresh_report")
+    refresh_report(built, audit).write.mode("overwrite").parquet(report_path)
+    report = raw.sparkSession.read.parquet(report_path)
+    for failed in report.where(~F.col("passed")).collect():
+        log.error("data tests of %s found %d nulls", failed.model, failed.null_count)
+    return report
+
+
+def partitions_out_of_date(raw: DataFrame, flat: DataFrame, since) -> list[dt.date]:
+    """Ingestion days from ``since`` on whose stored rows are not those of the log, repeats counted.
+
+    Days are compared by two sums of row checksums, so only one row per day is shuffled.
+    """
+    sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64("payload", "received_at"), F.xxhash64("received_at", "payload"))]
+    state = lambda rows, name: rows.groupBy("ingestion_date").agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+    now = state(raw.where(F.col("ingestion_date") >= F.lit(since)), "now")
+    kept = state(flat.where(F.col("ingestion_date") >= F.lit(since)).withColumnRenamed("raw_payload", "payload"), "kept")
+    changed = now.join(kept, "ingestion_date", "left").where(~F.col("now").eqNullSafe(F.col("kept")))
+    return sorted(r.ingestion_date for r in changed.select("ingestion_date").collect())
+
+
+def _daily_figures(flat: DataFrame, days: list[dt.date], name: str) -> DataFrame:
+    """The daily network statistics of some arrival days, one row per figure."""
+    stats = activity.daily_network_stats(flat.where(F.to_date("received_at").isin(days)))
+    return stats.unpivot("activity_date", [c for c in stats.columns if c != "activity_date"], "figure", name)
+
+
+def repair_partitions(raw: DataFrame, root: str, since) -> DataFrame:
+    """Replaces stored partitions that differ from the log and returns every daily figure that this changes.
+
+    Incremental loads only look from their newest day on, so deliveries for earlier days are
+    missing until this runs.  Partitions that agree with the log are not touched, and a second run
+    finds none to replace.  Returns ``activity_date, figure, old_value, new_value``, also written
+    as the table ``restated_figures``; a day that had no rows has null old values.
+    """
+    spark, path = raw.sparkSession, table_folder(root, "flat_events")
+    flat = read_flat_table(spark, path)
+    stale = partitions_out_of_date(raw, flat, since)
+    arrived = lambda rows: rows.where(F.col("ingestion_date").isin(stale)).select(F.to_date("received_at").alias("day"))
+    days = [r.day for r in arrived(raw).union(arrived(flat)).distinct().collect()]
+    before = stored(_daily_figures(flat, days, "old_value"), "figures-before")
+    if stale:
+        replace_partitions(flatten_events(raw.where(F.col("ingestion_date").isin(stale))), path)
+        log.info("replaced %d partitions from %s to %s", len(stale), stale[0], stale[-1])
+    after = _daily_figures(read_flat_table(spark, path), days, "new_value")
+    changed = after.join(before, ["activity_date", "figure"], "full").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    report_path = table_folder(root, "restated_figures")
+    changed.select("activity_date", "figure", "old_value", "new_value").write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
+
+
 # ---------------------------------------------------------------------------------
 # Entry points over a folder of tables.  Each run writes under a new folder of the
 # session's shared work folder.
@@ -201,6 +275,24 @@ def run_warehouse_build(spark: SparkSession, tables_dir: str, as_of=None, fail_o
     return audit
 
 
+def run_repair_skipped_partitions(spark: SparkSession, tables_dir: str, as_of=None, lookback_days: int = 90) -> DataFrame:
+    """After an incremental load: brings in the late partitions it skipped and returns the restated daily figures."""
+    use_utc(spark)
+    path, _ = _incremental_after_full(spark, tables_dir, as_of, lookback_days)
+    first_load = resolve_as_of(read_raw(spark, tables_dir), as_of) - dt.timedelta(days=lookback_days)
+    return repair_partitions(read_raw_union(spark, tables_dir), os.path.dirname(path), first_load)
+
+
+def run_nightly_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """A warehouse loaded from the log, then refreshed with the later arrivals; returns the refresh report."""
+    use_utc(spark)
+    raw = read_raw(spark, tables_dir)
+    union = read_raw_union(spark, tables_dir)
+    root = run_folder(spark, "warehouse")
+    load_full(flatten_events(raw), table_folder(root, "flat_events"), resolve_as_of(raw, None))
+    return nightly_refresh(union, resolve_as_of(union, as_of), root)
+
+
 VALIDATE_AND_QUARANTINE_SQL = f"""
 WITH f AS ({FLAT_EVENTS_SQL})
 SELECT raw_payload, received_at, ingestion_date,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaylens.functions.envelope import is_integer_text
@@ -29,12 +31,12 @@ RECEIPT_COLUMNS = [
 ]
 
 
-def parse_receipts(rows: DataFrame) -> DataFrame:
+def parse_receipts(rows: DataFrame, amount: Callable[[Column], Column] = positional_amount_msats) -> DataFrame:
     """Kind-9735 rows as receipts: parties, zapped note, invoice, request and amount.
 
     Each field is element 1 of the first tag with that exact name.  The amount is
     positional (the request's second tag), so a request listing its amount first
-    has a null amount.  Extra columns ``received_at`` and ``ingestion_date`` ride
+    has a null amount; with ``amount=named_amount_msats`` it is found by its name.  Extra columns ``received_at`` and ``ingestion_date`` ride
     along for the daily rollups and are dropped by ``zap_receipts``.
     """
     tags = F.col("tags")
@@ -48,7 +50,7 @@ def parse_receipts(rows: DataFrame) -> DataFrame:
         first_tag_value(tags, "e").alias("zapped_event_id"),
         first_tag_value(tags, "bolt11").alias("bolt11_invoice"),
         request.alias("zap_request_json"),
-        positional_amount_msats(request).alias("amount_msats"),
+        amount(request).alias("amount_msats"),
         "content",
         "raw_payload",
         "received_at",
@@ -56,9 +58,11 @@ def parse_receipts(rows: DataFrame) -> DataFrame:
     )
 
 
-def zap_receipts(flat: DataFrame, as_of, lookback_days: int = 30) -> DataFrame:
-    """Receipts that arrived in the last ``lookback_days``; one row per raw row."""
-    return parse_receipts(received_since(flat, window_start(as_of, lookback_days))).select(*RECEIPT_COLUMNS)
+def zap_receipts(
+    flat: DataFrame, as_of, lookback_days: int = 30, amount: Callable[[Column], Column] = positional_amount_msats
+) -> DataFrame:
+    """Receipts that arrived in the last ``lookback_days``; one row per raw row.  ``amount`` as in ``parse_receipts``."""
+    return parse_receipts(received_since(flat, window_start(as_of, lookback_days)), amount).select(*RECEIPT_COLUMNS)
 
 
 def _distinct_receipts(receipts: DataFrame) -> DataFrame:
@@ -131,6 +135,29 @@ def zap_reciprocity(flat: DataFrame) -> DataFrame:
     return forward.join(backward, ["account_a", "account_b"])
 
 
+def creator_income_monthly(flat: DataFrame) -> DataFrame:
+    """Monthly zap income per recipient, and how many supporters are new.
+
+    One receipt per event id; amounts are read by tag name, and the supporter is who sent the
+    zap request.  Receipts are first added up per recipient, supporter and month, so that even
+    a recipient of a third of all zaps is spread over its supporters; the first month of each
+    pair tells who is new.
+    """
+    receipts = parse_receipts(first_copy_per_id(flat.where(F.col("kind") == KIND_ZAP)), named_amount_msats)
+    months = receipts.where(F.col("recipient_pubkey").isNotNull()).groupBy(
+        "recipient_pubkey", zap_sender(F.col("zap_request_json")).alias("supporter"), F.trunc("received_at", "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("zaps"), F.sum(F.col("amount_msats").cast("decimal(38,0)")).alias("msats"),
+          F.count_if(F.col("amount_msats").isNull()).alias("unpriced"))
+    first = F.min("month").over(Window.partitionBy("recipient_pubkey", "supporter"))
+    known = F.col("supporter").isNotNull()
+    return months.withColumn("first", first).groupBy("recipient_pubkey", "month").agg(
+        F.sum("zaps").alias("zaps"),
+        F.coalesce(F.sum("msats"), F.lit(0)).cast("decimal(38,0)").alias("total_msats"),
+        F.sum("unpriced").alias("unpriced"),
+        F.count_if(known).alias("supporters"),
+        F.count_if(known & (F.col("first") == F.col("month"))).alias("new_supporters"))
+
+
 def zap_amount_audit(flat: DataFrame) -> DataFrame:
     """Positional versus named zap amount per receipt, with a status.
 
@@ -282,6 +309,22 @@ SELECT event_id, amount_msats AS positional_msats,
 FROM b
 """
 
+CREATOR_INCOME_MONTHLY_SQL = f"""
+WITH named AS ({ZAP_AMOUNT_AUDIT_SQL}), flat AS ({FLAT_EVENTS_SQL}),
+src AS (SELECT * FROM flat),
+r AS (SELECT id AS event_id, received_at, raw_payload, list_filter(tags, lambda t: t[1] = 'p')[1][2] AS recipient_pubkey,
+             list_filter(tags, lambda t: t[1] = 'description')[1][2] AS request
+      FROM src WHERE kind = 9735 AND id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, raw_payload) = 1),
+z AS (SELECT recipient_pubkey, CAST(date_trunc('month', received_at) AS DATE) AS month, named_msats,
+             CASE WHEN json_valid(request) AND json_type(request, '$.pubkey') = 'VARCHAR' THEN json_extract_string(request, '$.pubkey') END AS supporter
+      FROM r JOIN named USING (event_id) WHERE recipient_pubkey IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY recipient_pubkey, supporter) AS first FROM z)
+SELECT recipient_pubkey, month, count(*) AS zaps, coalesce(sum(named_msats), 0) AS total_msats, count(*) FILTER (named_msats IS NULL) AS unpriced,
+  count(DISTINCT supporter) AS supporters, count(DISTINCT supporter) FILTER (first = month) AS new_supporters
+FROM f GROUP BY 1, 2
+"""
+
 
 # ---------------------------------------------------------------------------------
 # Entry points over a folder of tables.
@@ -318,6 +361,11 @@ def run_zap_amount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zap_amount_audit(flatten_events(read_raw(spark, tables_dir)))
 
 
+def run_creator_income_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return creator_income_monthly(flatten_events(read_raw(spark, tables_dir)))
+
+
 def run_zap_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return zap_reciprocity(flatten_events(read_raw(spark, tables_dir)))

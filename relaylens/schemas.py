@@ -48,6 +48,7 @@ FLAT_COLUMNS = [f.name for f in FLAT_SCHEMA.fields]
 KIND_PROFILE = 0
 KIND_NOTE = 1
 KIND_CONTACTS = 3
+KIND_DELETION = 5
 KIND_REPOST = 6
 KIND_REACTION = 7
 KIND_ZAP = 9735
