@@ -13,11 +13,13 @@ so one suffix stands for a run of neighbouring positions:
   sample, and each bucket is sorted by multikey quicksort (eight bytes at a time).  In a
   run of equal suffixes all but the first document's are repeats.
 * Where the same anchor also occurs in differing segments, the windows of the first
-  document's segment are sorted in the same way, each by itself.
+  document's segment are sorted in the same way, each by itself.  They are only made on
+  the way to their bucket, as they take many times the room of their segments.
 
 Splitters are shorter than a match, so suffixes that match always share a bucket and a
 run never crosses a boundary; equal suffixes of one batch are merged before they are
 dealt, so a passage in a third of all documents puts one suffix per batch in its bucket.
+Likewise a batch reports an anchor that it holds in several documents only twice.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ GRAM = 24
 _SPLIT = 16
 #: Text bytes whose anchors or suffixes meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
+#: Splitters are limited in number; beyond it each range is cut further by a hash of the leading bytes.
+RANGES = 1 << 14
 _CHUNK = 1 << 20
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 _FIRST = np.iinfo(np.int64).min
@@ -188,11 +193,22 @@ def _anchors(buckets: int, match: int):
                 same = np.r_[False, (g[1:] == g[:-1]) & (c[1:] == c[:-1])]
                 other = same & np.r_[False, doc_id[d[1:]] != doc_id[d[:-1]]]
                 # of equal segments in this batch one looks for more; the others are known to repeat
+                state = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0)).astype(np.uint8)
+                # an anchor that several documents here surround differently: its first and its last content tell the bucket
+                starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+                ends_ = np.r_[starts[1:], len(g)]
+                ids = doc_id[d]
+                mixed = (c[starts] != c[ends_ - 1]) & (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts))
+                reports = np.zeros(len(g), bool)
+                reports[starts] = True
+                new_content = np.maximum.accumulate(np.where(np.r_[True, (g[1:] != g[:-1]) | (c[1:] != c[:-1])], np.arange(len(g)), 0))
+                reports[new_content[ends_ - 1]] = True
+                mixed = np.repeat(mixed, ends_ - starts) & (state != 2)
                 known = np.empty(len(order), np.uint8)
-                known[order] = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0))
-                bucket = np.where(known == 2, doc_key[doc], gram) % np.uint64(buckets)
+                known[order] = np.where(mixed, np.where(reports, 1, 3), state)
+                bucket = np.where(known >= 2, doc_key[doc], gram) % np.uint64(buckets)
                 # in the documents' order, so that keys and places compress well
-                yield _dealt(bucket, gram=gram, content=content.astype(np.uint32), key=doc_key[doc], span=span, known=known)
+                yield _dealt(bucket, gram=gram, content=content, key=doc_key[doc], span=span, known=known)
 
     return of
 
@@ -200,26 +216,35 @@ def _anchors(buckets: int, match: int):
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments whose anchor stands in several documents; the span's lowest bit tells that its segments differ."""
     for rows in _groups(batches):
-        gram, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "key", "span"))
-        content, known = _joined(rows, "content", np.uint32), _joined(rows, "known", np.uint8)
-        gram = np.where(known == 2, key ^ span, gram)
+        gram, content, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "content", "key", "span"))
+        known = _joined(rows, "known", np.uint8)
+        gram = np.where(known >= 2, key ^ span, gram)
         order = np.argsort(gram)
         gram, content, key, span, known = gram[order], content[order], key[order], span[order], known[order]
         starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
         sizes = np.diff(np.r_[starts, len(gram)])
         differ = lambda x: np.repeat(np.minimum.reduceat(x, starts) != np.maximum.reduceat(x, starts), sizes)
         some = differ(key) | np.repeat(np.maximum.reduceat(known, starts) > 0, sizes)
-        yield _by_key(key[some], span[some] << np.uint64(1) | differ(content)[some])
+        yield _by_key(key[some], span[some] << np.uint64(1) | (differ(content) | (known == 3))[some])
 
 
-def _suffixes(splitters: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _bucket_of(rows: np.ndarray, splitters: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets of suffixes by their leading bytes: the range between two splitters, and a part of it if there are more buckets than ranges."""
+    lead = np.ascontiguousarray(rows[:, :_SPLIT])
+    ranges, parts = np.searchsorted(splitters, lead.view(f"S{_SPLIT}")[:, 0], "right"), -(-buckets // (len(splitters) + 1))
+    if parts == 1:
+        return ranges
+    words = lead.view(np.uint64)
+    return ranges * parts + (_scramble(words[:, 0] * _MIX[0] + _scramble(words[:, 1])) % np.uint64(parts)).astype(np.int64)
+
+
+def _suffixes(splitters: np.ndarray, buckets: int, rows: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sorts suffixes of one batch, reports those a smaller document of the batch has and deals out the rest."""
     order, run = sorted_runs(np.ascontiguousarray(rows).view(">u8").astype(np.uint64))
     repeats = _repeats(run, columns["doc"][order])
     gone, own = order[repeats], np.sort(order[~repeats])
     yield _covered(columns["key"][gone], columns["start"][gone], columns["size"][gone])
-    lead = np.ascontiguousarray(rows[own, :_SPLIT]).view(f"S{_SPLIT}")[:, 0]
-    dealt = _dealt(np.searchsorted(splitters, lead, "right"), suffix=rows[own], **{k: v[own] for k, v in (columns | {"size": columns["size"].astype(np.uint16)}).items()})
+    dealt = _dealt(_bucket_of(rows[own], splitters, buckets), suffix=rows[own], **{k: v[own] for k, v in (columns | {"size": columns["size"].astype(np.uint16)}).items()})
     yield _all_columns(dealt)
 
 
@@ -238,7 +263,7 @@ def _covered(key: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordB
     return _all_columns(_by_key(key, (start << 16 | size).astype(np.uint64)))
 
 
-def _segment_suffixes(splitters: np.ndarray, match: int):
+def _segment_suffixes(splitters: np.ndarray, buckets: int, match: int):
     width = -(-(2 * match - GRAM + 2) // 8) * 8
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +281,7 @@ def _segment_suffixes(splitters: np.ndarray, match: int):
                 suffix[np.arange(width) >= size[:, None]] = 0
                 # equal suffixes with another length or anchor are other segments
                 suffix[:, -2], suffix[:, -1] = lead, size
-                yield from _suffixes(splitters, suffix, doc=batch["doc_id"].to_numpy()[r], key=batch["key"].to_numpy()[r], start=start, size=size, mixed=(s & 1).astype(np.uint8))
+                yield from _suffixes(splitters, buckets, suffix, doc=batch["doc_id"].to_numpy()[r], key=batch["key"].to_numpy()[r], start=start, size=size, mixed=(s & 1).astype(np.uint8))
 
     return of
 
@@ -267,28 +292,41 @@ def _bucket_columns(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     return _joined(rows, "suffix", np.uint8).reshape(len(doc), -1), doc, key, start, size, mixed
 
 
-def _sorted_buckets(splitters: np.ndarray | None, match: int):
-    """Repeats among a bucket's suffixes; with ``splitters`` also the windows of segments that others differ from."""
+def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats among each bucket's suffixes, and the segments that others with their anchor differ from.
+
+    Rows with a key are repeats found before and pass through.
+    """
+    for rows in _groups(batches):
+        yield from (r.filter(pc.is_valid(r["key"])) for r in rows)
+        rows = [r.filter(pc.is_null(r["key"])) for r in rows]
+        if not sum(map(len, rows)):
+            continue
+        suffix, doc, key, start, size, mixed = _bucket_columns(rows)
+        order, run = sorted_runs(suffix.view(">u8").astype(np.uint64))
+        repeats = _repeats(run, doc[order])
+        gone, own = order[repeats], order[~repeats]
+        yield _covered(key[gone], start[gone], size[gone])
+        own = own[mixed[own] == 1]
+        for at in range(0, len(own), 1 << 13):
+            some = own[at : at + (1 << 13)]
+            columns = {"suffix": suffix, "doc": doc, "key": key, "start": start, "size": size.astype(np.uint16), "mixed": mixed}
+            yield _all_columns(_dealt(np.zeros(len(some), np.int32), **{k: v[some] for k, v in columns.items()}))
+
+
+def _window_suffixes(splitters: np.ndarray, buckets: int, match: int):
+    """The windows of segments, dealt to their buckets; repeats found on the way go along."""
     width = -(-match // 8) * 8
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            suffix, doc, key, start, size, mixed = _bucket_columns(rows)
-            order, run = sorted_runs(suffix.view(">u8").astype(np.uint64))
-            repeats = _repeats(run, doc[order])
-            gone, own = order[repeats], order[~repeats]
-            yield _covered(key[gone], start[gone], size[gone])
-            own = own[mixed[own] == 1]
-            if splitters is None:
-                continue
-            for at in range(0, len(own), 1 << 13):
-                some = own[at : at + (1 << 13)]
-                count = size[some] - match + 1
-                row = np.repeat(some, count)
-                step_in = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                windows = np.zeros((len(row), width), np.uint8)
-                windows[:, :match] = np.lib.stride_tricks.sliding_window_view(suffix, match, axis=1)[row, step_in]
-                yield from _suffixes(splitters, windows, doc=doc[row], key=key[row], start=start[row] + step_in, size=np.full(len(row), match), mixed=np.zeros(len(row), np.uint8))
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            suffix, doc, key, start, size, _ = _bucket_columns([row])
+            count = size - match + 1
+            segment = np.repeat(np.arange(len(doc)), count)
+            step_in = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
+            windows = np.zeros((len(segment), width), np.uint8)
+            windows[:, :match] = np.lib.stride_tricks.sliding_window_view(suffix, match, axis=1)[segment, step_in]
+            yield from _suffixes(splitters, buckets, windows, doc=doc[segment], key=key[segment], start=start[segment] + step_in, size=np.full(len(segment), match), mixed=np.zeros(len(segment), np.uint8))
 
     return of
 
@@ -325,28 +363,30 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_FIRST)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), _key().alias("key"))
     n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BUCKET_BYTES))
+    ranges = min(buckets, RANGES)
     place = 1 + F.floor(F.rand(1) * F.length("text")).cast("int")
-    sample = docs.sample(min(1.0, 40 * buckets / max(1, n_docs)), 1).select(F.substring(F.col("text"), place, F.lit(_SPLIT)).alias("s"))
+    sample = docs.sample(min(1.0, 40 * ranges / max(1, n_docs)), 1).select(F.substring(F.col("text"), place, F.lit(_SPLIT)).alias("s"))
     found = np.sort(np.array([r.s.encode()[:_SPLIT] for r in sample.collect()], f"S{_SPLIT}"))
-    splitters = np.unique(found[np.arange(1, buckets) * len(found) // buckets]) if len(found) else found
+    splitters = np.unique(found[np.arange(1, ranges) * len(found) // ranges]) if len(found) else found
+    buckets = -(-buckets // (len(splitters) + 1)) * (len(splitters) + 1)
 
     anchors = docs.mapInArrow(_anchors(buckets, match), "bucket int, gram binary, content binary, key binary, span binary, known binary")
     repeated = step(
         anchors.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "key bigint, spans binary"),
         "repeated-anchors")
     found = docs.join(repeated.groupBy("key").agg(F.collect_list("spans").alias("spans")), "key")
-    suffixes = step(found.mapInArrow(_segment_suffixes(splitters, match), _ROW_DDL), "segment-suffixes")
+    suffixes = step(found.mapInArrow(_segment_suffixes(splitters, buckets, match), _ROW_DDL), "segment-suffixes")
     forget(repeated)
-    by_bucket = lambda rows: rows.where("bucket is not null").repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
-    covered = lambda rows: rows.where("key is not null").select("key", "spans")
-    windows = step(by_bucket(suffixes).mapInArrow(_sorted_buckets(splitters, match), _ROW_DDL), "window-suffixes")
-    first = step(covered(suffixes), "segment-spans")
+    # what is known to repeat goes to any bucket and straight through it
+    bucket = F.coalesce("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
+    by_bucket = lambda rows: rows.withColumn("bucket", bucket).repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+    sorted_ = step(by_bucket(suffixes).mapInArrow(_sorted_buckets, _ROW_DDL), "sorted-segments")
     forget(suffixes)
-    last = by_bucket(windows).mapInArrow(_sorted_buckets(None, match), _ROW_DDL)
-    spans = first.union(covered(windows)).union(covered(last))
+    windows = sorted_.where("key is null").mapInArrow(_window_suffixes(splitters, buckets, match), _ROW_DDL)
+    last = by_bucket(windows).mapInArrow(_sorted_buckets, _ROW_DDL)
+    spans = sorted_.union(last).where("key is not null").select("key", "spans")
     spans = step(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
-    forget(windows)
-    forget(first)
+    forget(sorted_)
     return spans
 
 

@@ -7,6 +7,7 @@ import string
 import numpy as np
 import pytest
 
+from relaylens.llm import suffix_dedup
 from relaylens.llm.block_naming import exact_duplicates, without_exact_duplicates
 from relaylens.llm.components import connected_components
 from relaylens.llm.simhash import fingerprint_links, near_duplicates, one_of_each_group
@@ -116,9 +117,18 @@ def _same_ids():
     return out
 
 
-@pytest.mark.parametrize("kind", ["shared", "edited", "same ids"])
-def test_repeated_passages_match_comparing_all_strings(spark, rows, kind):
-    rows = {"shared": lambda: rows, "edited": _edited_copies, "same ids": _same_ids}[kind]()
+def _one_phrase():
+    """Made-up texts that all hold one phrase, longer or shorter than a match, in surroundings of their own."""
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choice(string.ascii_lowercase) for _ in range(n))
+    phrases = [letters(n) for n in (30, 49, 50, 70)]
+    return [(i, letters(90) + phrases[i % 4] + letters(90) + (phrases[2][:48] if i % 3 else "")) for i in range(600)]
+
+
+@pytest.mark.parametrize(("kind", "ranges"), [("shared", 1 << 14), ("edited", 1 << 14), ("same ids", 1 << 14), ("one phrase", 1 << 14), ("shared", 2), ("one phrase", 1)])
+def test_repeated_passages_match_comparing_all_strings(spark, rows, kind, ranges, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "RANGES", ranges)
+    rows = {"shared": lambda: rows, "edited": _edited_copies, "same ids": _same_ids, "one phrase": _one_phrase}[kind]()
     first = {}
     for doc_id, text in rows:
         data = (text or "").encode()
