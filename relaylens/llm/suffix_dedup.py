@@ -122,15 +122,14 @@ def _repeats(run: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return docs > np.minimum.reduceat(docs, starts)[run]
 
 
-def _by_key(keys: np.ndarray, values: np.ndarray, **more) -> pa.RecordBatch:
+def _by_key(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row for each key with its values (64-bit) in one binary."""
     order = np.argsort(keys, kind="stable")
     keys, values = keys[order], values[order]
     cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
     offsets = pa.py_buffer(np.r_[cuts * 8, len(keys) * 8].astype(np.int32).tobytes())
     binary = pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(values.tobytes())])
-    columns = {"key": pa.array(keys[cuts].view(np.int64)), "spans": binary} | {k: pa.nulls(len(cuts), t) for k, t in more.items()}
-    return pa.RecordBatch.from_pydict(columns)
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys[cuts].view(np.int64)), "spans": binary})
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +141,11 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """Rows that share a bucket; they stand together and may reach over batches."""
+def _groups(batches: Iterator[pa.RecordBatch], by: str = "bucket") -> Iterator[list[pa.RecordBatch]]:
+    """Rows that share a bucket (or another number ``by``); they stand together and may reach over batches."""
     held, bucket = [], None
     for batch in batches:
-        ids = batch["bucket"].to_numpy()
+        ids = batch[by].to_numpy()
         cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else ids
         for a, b in zip(cuts, np.r_[cuts[1:], len(ids)], strict=True):
             if ids[a] != bucket and held:
@@ -166,12 +165,29 @@ def _dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, each column's values in one binary."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
-    cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-    pieces = {k: [x.tobytes() for x in np.split(v[order], cuts[1:])] for k, v in columns.items()}
+    cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
+    pieces = {k: [x.tobytes() for x in np.split(v[order], cuts[1:])[: len(cuts)]] for k, v in columns.items()}
     return pa.RecordBatch.from_pydict(
         {"bucket": pa.array(bucket[cuts].astype(np.int32))} | {k: pa.array(v, pa.binary()) for k, v in pieces.items()})
 
 
+def _homed(key: np.ndarray, span: np.ndarray, homes: int) -> pa.RecordBatch:
+    """Spans on the way back to their documents: one row for all that go to the same home."""
+    key, span = key.view(np.uint64), span.astype(np.uint64)
+    rows = _dealt(key % np.uint64(homes), keys=key, spans=span)
+    return rows.rename_columns(["home", "keys", "spans"])
+
+
+def _at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document with all its spans."""
+    for rows in _groups(batches, "home"):
+        yield _by_key(_joined(rows, "keys", np.uint64), _joined(rows, "spans", np.uint64))
+
+
+def _by_document(rows: DataFrame, homes: int) -> DataFrame:
+    return rows.select("home", "keys", "spans").repartitionById(homes, "home").sortWithinPartitions("home").mapInArrow(_at_home, "key bigint, spans binary")
+
+
 def _anchors(buckets: int, match: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,19 +229,22 @@ def _anchors(buckets: int, match: int):
     return of
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(homes: int):
     """Segments whose anchor stands in several documents; the span's lowest bit tells that its segments differ."""
-    for rows in _groups(batches):
-        gram, content, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "content", "key", "span"))
-        known = _joined(rows, "known", np.uint8)
-        gram = np.where(known >= 2, key ^ span, gram)
-        order = np.argsort(gram)
-        gram, content, key, span, known = gram[order], content[order], key[order], span[order], known[order]
-        starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-        sizes = np.diff(np.r_[starts, len(gram)])
-        differ = lambda x: np.repeat(np.minimum.reduceat(x, starts) != np.maximum.reduceat(x, starts), sizes)
-        some = differ(key) | np.repeat(np.maximum.reduceat(known, starts) > 0, sizes)
-        yield _by_key(key[some], span[some] << np.uint64(1) | (differ(content) | (known == 3))[some])
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            gram, content, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "content", "key", "span"))
+            known = _joined(rows, "known", np.uint8)
+            gram = np.where(known >= 2, key ^ span, gram)
+            order = np.argsort(gram)
+            gram, content, key, span, known = gram[order], content[order], key[order], span[order], known[order]
+            starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+            sizes = np.diff(np.r_[starts, len(gram)])
+            differ = lambda x: np.repeat(np.minimum.reduceat(x, starts) != np.maximum.reduceat(x, starts), sizes)
+            some = differ(key) | np.repeat(np.maximum.reduceat(known, starts) > 0, sizes)
+            yield _homed(key[some], span[some] << np.uint64(1) | (differ(content) | (known == 3))[some], homes)
+
+    return of
 
 
 def _bucket_of(rows: np.ndarray, splitters: np.ndarray, buckets: int) -> np.ndarray:
@@ -243,13 +262,13 @@ def _suffixes(splitters: np.ndarray, buckets: int, rows: np.ndarray, **columns:
     order, run = sorted_runs(np.ascontiguousarray(rows).view(">u8").astype(np.uint64))
     repeats = _repeats(run, columns["doc"][order])
     gone, own = order[repeats], np.sort(order[~repeats])
-    yield _covered(columns["key"][gone], columns["start"][gone], columns["size"][gone])
+    yield _covered(columns["key"][gone], columns["start"][gone], columns["size"][gone], buckets)
     dealt = _dealt(_bucket_of(rows[own], splitters, buckets), suffix=rows[own], **{k: v[own] for k, v in (columns | {"size": columns["size"].astype(np.uint16)}).items()})
     yield _all_columns(dealt)
 
 
-_ROW = {"key": pa.int64(), "spans": pa.binary(), "bucket": pa.int32(), "suffix": pa.binary(), "doc": pa.binary(), "owner": pa.binary(), "start": pa.binary(), "size": pa.binary(), "mixed": pa.binary()}
-_ROW_DDL = "key bigint, spans binary, bucket int, suffix binary, doc binary, owner binary, start binary, size binary, mixed binary"
+_ROW = {"home": pa.int32(), "keys": pa.binary(), "spans": pa.binary(), "bucket": pa.int32(), "suffix": pa.binary(), "doc": pa.binary(), "owner": pa.binary(), "start": pa.binary(), "size": pa.binary(), "mixed": pa.binary()}
+_ROW_DDL = "home int, keys binary, spans binary, bucket int, suffix binary, doc binary, owner binary, start binary, size binary, mixed binary"
 
 
 def _all_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -259,8 +278,8 @@ def _all_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: have.get(k, pa.nulls(len(batch), t)) for k, t in _ROW.items()})
 
 
-def _covered(key: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-    return _all_columns(_by_key(key, (start << 16 | size).astype(np.uint64)))
+def _covered(key: np.ndarray, start: np.ndarray, size: np.ndarray, homes: int) -> pa.RecordBatch:
+    return _all_columns(_homed(key, start << 16 | size, homes))
 
 
 def _segment_suffixes(splitters: np.ndarray, buckets: int, match: int):
@@ -269,7 +288,7 @@ def _segment_suffixes(splitters: np.ndarray, buckets: int, match: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _buffers(batch["text"])
-            spans = [np.frombuffer(b"".join(x), np.uint64) for x in batch["spans"].to_pylist()]
+            spans = [np.frombuffer(x, np.uint64) for x in batch["spans"].to_pylist()]
             row = np.repeat(np.arange(len(batch)), [len(x) for x in spans])
             span = np.concatenate(spans).astype(np.int64)
             data = np.r_[data, np.zeros(width, np.uint8)]
@@ -292,26 +311,29 @@ def _bucket_columns(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     return _joined(rows, "suffix", np.uint8).reshape(len(doc), -1), doc, key, start, size, mixed
 
 
-def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_buckets(homes: int):
     """Repeats among each bucket's suffixes, and the segments that others with their anchor differ from.
 
-    Rows with a key are repeats found before and pass through.
+    Rows with a home are repeats found before and pass through.
     """
-    for rows in _groups(batches):
-        yield from (r.filter(pc.is_valid(r["key"])) for r in rows)
-        rows = [r.filter(pc.is_null(r["key"])) for r in rows]
-        if not sum(map(len, rows)):
-            continue
-        suffix, doc, key, start, size, mixed = _bucket_columns(rows)
-        order, run = sorted_runs(suffix.view(">u8").astype(np.uint64))
-        repeats = _repeats(run, doc[order])
-        gone, own = order[repeats], order[~repeats]
-        yield _covered(key[gone], start[gone], size[gone])
-        own = own[mixed[own] == 1]
-        for at in range(0, len(own), 1 << 13):
-            some = own[at : at + (1 << 13)]
-            columns = {"suffix": suffix, "doc": doc, "key": key, "start": start, "size": size.astype(np.uint16), "mixed": mixed}
-            yield _all_columns(_dealt(np.zeros(len(some), np.int32), **{k: v[some] for k, v in columns.items()}))
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            yield from (r.filter(pc.is_valid(r["home"])) for r in rows)
+            rows = [r.filter(pc.is_null(r["home"])) for r in rows]
+            if not sum(map(len, rows)):
+                continue
+            suffix, doc, key, start, size, mixed = _bucket_columns(rows)
+            order, run = sorted_runs(suffix.view(">u8").astype(np.uint64))
+            repeats = _repeats(run, doc[order])
+            gone, own = order[repeats], order[~repeats]
+            yield _covered(key[gone], start[gone], size[gone], homes)
+            own = own[mixed[own] == 1]
+            for at in range(0, len(own), 1 << 13):
+                some = own[at : at + (1 << 13)]
+                columns = {"suffix": suffix, "doc": doc, "key": key, "start": start, "size": size.astype(np.uint16), "mixed": mixed}
+                yield _all_columns(_dealt(np.zeros(len(some), np.int32), **{k: v[some] for k, v in columns.items()}))
+
+    return of
 
 
 def _window_suffixes(splitters: np.ndarray, buckets: int, match: int):
@@ -331,9 +353,9 @@ def _window_suffixes(splitters: np.ndarray, buckets: int, match: int):
     return of
 
 
-def _union(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+def _union(spans: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs that the spans (start, size) cover."""
-    span = np.sort(np.frombuffer(b"".join(spans or []), np.uint64)).astype(np.int64)
+    span = np.sort(np.frombuffer(spans or b"", np.uint64)).astype(np.int64)
     if not len(span):
         return span, span
     start, end = span >> 16, np.maximum.accumulate((span >> 16) + (span & 0xFFFF))
@@ -341,7 +363,7 @@ def _union(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.r_[new[1:], True]]
 
 
-def _cut(text: str | None, spans: list[bytes] | None) -> tuple[bytes, int, int]:
+def _cut(text: str | None, spans: bytes | None) -> tuple[bytes, int, int]:
     data = (text or "").encode()
     starts, ends = _union(spans)
     kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)], strict=True))
@@ -355,7 +377,7 @@ def _key() -> Column:
 
 def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """``key, spans``: for documents of ``docs`` (``doc_id, text``) with bytes to remove, by ``_key()``,
-    a list of binaries of 64-bit ``start << 16 | size``; spans may overlap."""
+    a binary of 64-bit ``start << 16 | size``; spans may overlap."""
     if not 2 * GRAM <= match <= 200:
         raise ValueError(f"match must lie between {2 * GRAM} and 200 bytes")
     spark = docs.sparkSession
@@ -372,20 +394,18 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
 
     anchors = docs.mapInArrow(_anchors(buckets, match), "bucket int, gram binary, content binary, key binary, span binary, known binary")
     repeated = step(
-        anchors.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "key bigint, spans binary"),
+        anchors.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated(buckets), "home int, keys binary, spans binary"),
         "repeated-anchors")
-    found = docs.join(repeated.groupBy("key").agg(F.collect_list("spans").alias("spans")), "key")
+    found = docs.join(_by_document(repeated, buckets), "key")
     suffixes = step(found.mapInArrow(_segment_suffixes(splitters, buckets, match), _ROW_DDL), "segment-suffixes")
     forget(repeated)
     # what is known to repeat goes to any bucket and straight through it
-    bucket = F.coalesce("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
-    by_bucket = lambda rows: rows.withColumn("bucket", bucket).repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
-    sorted_ = step(by_bucket(suffixes).mapInArrow(_sorted_buckets, _ROW_DDL), "sorted-segments")
+    by_bucket = lambda rows: rows.withColumn("bucket", F.coalesce("bucket", "home")).repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+    sorted_ = step(by_bucket(suffixes).mapInArrow(_sorted_buckets(buckets), _ROW_DDL), "sorted-segments")
     forget(suffixes)
-    windows = sorted_.where("key is null").mapInArrow(_window_suffixes(splitters, buckets, match), _ROW_DDL)
-    last = by_bucket(windows).mapInArrow(_sorted_buckets, _ROW_DDL)
-    spans = sorted_.union(last).where("key is not null").select("key", "spans")
-    spans = step(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
+    windows = sorted_.where("home is null").mapInArrow(_window_suffixes(splitters, buckets, match), _ROW_DDL)
+    last = by_bucket(windows).mapInArrow(_sorted_buckets(buckets), _ROW_DDL)
+    spans = step(_by_document(sorted_.union(last).where("home is not null"), buckets), "repeated-spans")
     forget(sorted_)
     return spans
 
