@@ -183,14 +183,14 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     return LanguageScores.learned([(r.lang, r.text) for r in sample.select("lang", "text").collect()])
 
 
-def predict_languages(docs: DataFrame, scores: LanguageScores) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1), from ``text`` alone; columns of these names are replaced.
+def predict_languages(docs: DataFrame, scores: LanguageScores, label: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+    """``docs`` with the columns ``label`` and ``score`` (0 to 1), from ``text`` alone; columns of these names are replaced.
 
     Null texts and texts without letters are ``und`` with score 0.
     """
     bounded_batches(docs.sparkSession)
-    kept = docs.drop("lang_pred", "lang_score")
-    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    kept = docs.drop(label, score)
+    schema = StructType([*kept.schema.fields, StructField(label, StringType()), StructField(score, DoubleType())])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,8 +89,8 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
     """Packs every row of ``docs`` (``doc_id, text, source``) into sequences of at most ``length`` tokens.
 
     A document's tokens are its text's ids (a null text has none), then ``end_id``.  A
-    source with less than one token in a sequence shares a queue with others like it; a
-    null source is a source of its own.  Returns one row per piece: ``doc_id, start,
+    source with less than one token in a sequence shares a queue with others like it, in which
+    their documents are mixed; a null source is a source of its own.  Returns one row per piece: ``doc_id, start,
     length, ids_crc32, doc_tokens, sequence_id, offset`` and ``source``.
     """
     bounded_batches(docs.sparkSession)
@@ -123,12 +123,14 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
     shared = total - sum(r.n for r in large)
     rounds = Rounds(np.array([r.n for r in large] + [shared] * (shared > 0)), length, slice_tokens)
     queues = docs.sparkSession.createDataFrame([(r.source, i) for i, r in enumerate(large)], "name string, queue int")
-    stretches = tokens.groupBy("part", "source").agg(F.sum("n").alias("n"))
-    stretches = stretches.join(F.broadcast(queues), stretches["source"].eqNullSafe(queues["name"]), "left")
-    stretches = stretches.select("part", "source", F.coalesce("queue", F.lit(len(large))).alias("queue"), "n")
-    placed = running_total(stretches, ["queue"], [F.col("part"), F.col("source").asc_nulls_first()], F.col("n"), "first")
-    placed = step(placed.select(F.col("part").alias("_part"), F.col("source").alias("_source"), "queue", "first"), "queue-places")
-    rows = tokens.join(placed, (tokens["part"] == placed["_part"]) & tokens["source"].eqNullSafe(placed["_source"]))
+    tokens = tokens.join(F.broadcast(queues), tokens["source"].eqNullSafe(queues["name"]), "left").drop("name")
+    # a large source goes part by part, documents of small ones each by itself in the order of a hash
+    tokens = tokens.withColumn("own", F.when(F.col("queue").isNull(), F.col("before")).otherwise(0))
+    stretches = tokens.groupBy("part", "source", "queue", "own").agg(F.sum("n").alias("n"))
+    turn = F.when(F.col("queue").isNull(), F.xxhash64("part", "source", "own")).otherwise(F.col("part"))
+    placed = running_total(stretches, ["queue"], [turn, F.col("source").asc_nulls_first(), F.col("own")], F.col("n"), "first")
+    placed = step(placed.select(F.col("part").alias("_part"), F.col("source").alias("_source"), F.col("own").alias("_own"), "first"), "queue-places")
+    rows = tokens.join(placed, (tokens["part"] == placed["_part"]) & tokens["source"].eqNullSafe(placed["_source"]) & (tokens["own"] == placed["_own"]))
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -152,5 +154,6 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
                     "doc_tokens": batch["n"].take(rows), "sequence_id": place // length, "offset": place % length,
                     "source": batch["source"].take(rows)})
 
-    return rows.select("doc_id", "source", "queue", (F.col("first") + F.col("before")).alias("first"), "n", "ids").mapInArrow(
+    first = F.col("first") + F.col("before") - F.col("own")
+    return rows.select("doc_id", "source", F.coalesce("queue", F.lit(len(large))).alias("queue"), first.alias("first"), "n", "ids").mapInArrow(
         sent, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, source string")

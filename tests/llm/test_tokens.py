@@ -87,3 +87,12 @@ def test_no_rows(spark):
     assert pack_mixture(empty, file).count() == 0
     assert round_trip(empty, default_file("byte_bpe_50k.tiktoken")).count() == 0
     assert read_token_files(write_token_files(empty, file, 2, run_folder(spark, "files"))).count() == 0
+
+
+def test_small_sources_are_mixed(spark):
+    """Two sources with less than a token in each sequence keep their proportions within the queue they share."""
+    rows = [(i, "word " * 2000, "large") for i in range(60)] + [(100 + i, "a", f"small{i % 2}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = pack_mixture(docs, default_file("byte_bpe_50k.json"), length=64, slice_tokens=8).toPandas().sort_values(["sequence_id", "offset"])
+    small = got[got.source != "large"].drop_duplicates("doc_id").source.tolist()
+    assert len(small) == 120 and all(20 <= small[at : at + 60].count("small0") <= 40 for at in (0, 30, 60))
