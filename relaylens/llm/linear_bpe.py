@@ -27,6 +27,9 @@ from relaylens.llm.tokens import TextEncoder
 #: How byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pairs of tokens whose fit a worker remembers at most, about 40 MB.
+REMEMBERED_PAIRS = 1 << 18
+
 
 class LinearBpe:
     """Encoder and decoder for ``ranks``: token bytes and their ranks, all single bytes among them."""
@@ -56,6 +59,8 @@ class LinearBpe:
     def _may_follow(self, before: int, token: int) -> bool:
         pair = (before, token)
         if pair not in self._fits:
+            if len(self._fits) >= REMEMBERED_PAIRS:
+                self._fits.clear()
             data = self.tokens.get(before, b"") + self.tokens[token]
             self._fits[pair] = self.merged(data) == [x for x in pair if x >= 0]
         return self._fits[pair]

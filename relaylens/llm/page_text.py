@@ -246,7 +246,10 @@ def _other_layout(blocks: list[Block], rng: random.Random) -> tuple[list[Block],
 
 def learn_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
     """Learns from at most ``sample_pages`` rows of ``pages`` (``page_id, html``), chosen by a hash of their ids."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages)
+    some, order = pages.where("html is not null"), [F.xxhash64("page_id"), F.col("page_id")]
+    # only ids are sorted, so no task sends whole pages that aren't used
+    chosen = some.select("page_id").orderBy(*order).limit(sample_pages).distinct()
+    sample = some.join(F.broadcast(chosen), "page_id", "left_semi").orderBy(*order).select("html").limit(sample_pages)
     rng, examples = random.Random(0), []
     for row in sample.collect():
         blocks = page_blocks(row.html)

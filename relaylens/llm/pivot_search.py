@@ -115,7 +115,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
             for at in range(0, len(rows), 1 << 16):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows[at : at + (1 << 16)], strict=True)], ["query_id", "vec_id", "score"])
 
-        found = tabled.mapInArrow(search, out)
+        # each block's result is written, so that only one block of queries is held at a time
+        found = step(tabled.mapInArrow(search, out), "block-results")
+        asked.destroy()
         results = found if results is None else results.union(found)
     if results is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
