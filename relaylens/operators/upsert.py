@@ -79,9 +79,12 @@ def replace_rows(
 
     ``replaced_keys`` must carry ``partition_col`` beside the keys, and a key always
     lives in the same partition.  A missing table is created from ``new_rows``.
+    ``new_rows`` are worked out once, which for a micro-batch means one pass over its state.
     """
-    spark = new_rows.sparkSession
-    columns = new_rows.columns
+    spark, columns, schema = new_rows.sparkSession, new_rows.columns, new_rows.schema
+    new_path = f"{staging_path}-new"
+    new_rows.write.mode("overwrite").parquet(new_path)
+    new_rows = spark.read.schema(schema).parquet(new_path).select(*columns)
     if replaced_keys is None:
         replaced_keys = new_rows.select(*keys, partition_col)
     replaced_keys = replaced_keys.select(*keys, partition_col).distinct()
@@ -103,3 +106,4 @@ def replace_rows(
         .parquet(table_path)
     )
     remove_own_folder(spark, staging_path)
+    remove_own_folder(spark, new_path)

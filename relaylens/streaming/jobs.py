@@ -347,7 +347,9 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(history, f"batch={batch_id}"))
+        arrived = os.path.join(history, f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(arrived)
+        batch = spark.read.schema(FLAT_SCHEMA).parquet(arrived)
         stored = read_table(spark, history, FLAT_SCHEMA).select(*FLAT_COLUMNS)
         touched = batch.select("npub").distinct()
         mine = stored.join(touched, stored["npub"].eqNullSafe(touched["npub"]), "left_semi")

@@ -14,6 +14,7 @@ from relaylens.operators.flatten import flatten_events
 from relaylens.operators.upsert import replace_rows
 from relaylens.plans.warehouse import validate_and_quarantine
 from relaylens.schemas import RAW_SCHEMA
+from relaylens.session import run_folder
 from relaylens.sources.flat_table import EPOCH, high_water_mark, load_full, load_incremental, read_flat_table
 from tests.oracle import spark_rows
 
@@ -121,3 +122,18 @@ def test_replace_rows_handles_null_keys_and_keeps_other_rows(spark):
     replace_rows(spark.createDataFrame([(None, 0, 20), ("c", 1, 30)], schema), path, ["k"], "p", staging)
     got = sorted((r.k or "", r.v) for r in spark.read.parquet(path).collect())
     assert got == [("", 20), ("a", 1), ("b", 3), ("c", 30)]
+
+
+def test_replacing_works_out_the_new_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    root = run_folder(spark, "upsert")
+    for value in ("old", "new"):
+        rows = spark.range(10).select(F.udf(count, "long")("id").alias("id"), F.lit(value).alias("value"), (F.col("id") % 2).alias("part"))
+        replace_rows(rows, f"{root}/table", ["id"], "part", f"{root}/staging")
+    assert seen.value == 20
+    assert [r.value for r in spark.read.parquet(f"{root}/table").collect()] == ["new"] * 10
