@@ -53,7 +53,8 @@ def _frequency(profiles: DataFrame, column: str) -> DataFrame:
 
 
 def _with_frequencies(profiles: DataFrame) -> DataFrame:
-    out = profiles
+    # read three times below, so the log behind them is only parsed once
+    out = profiles = stored(profiles, "profiles")
     for column in ("username", "description"):
         # One row per distinct identifier on the right, so a widely copied name is
         # skewed on the profile side only, which adaptive skew-join handling splits.
