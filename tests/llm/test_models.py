@@ -3,13 +3,15 @@
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from relaylens.llm.language_spans import SWITCH, LanguageScores, learn_languages, predict_languages, script_of
-from relaylens.llm.page_text import extract_pages, learn_labeller
+from relaylens.llm.page_text import extract_pages, learn_labeller, page_blocks
 from relaylens.llm.pivot_search import scaled_vectors, top_inner_products
 from relaylens.llm.url_filter import Rule, judge_urls
 
@@ -62,6 +64,48 @@ def test_main_text_in_known_and_made_up_layouts(spark, sf01):
     assert not whole.text.str.contains("©|</|track\\(").any() and (whole.n_chars > 0).mean() > 0.98
 
 
+# Made-up pages: the main text stands between the bars.
+LAYOUTS = {
+    "lists, quotes and code": "<nav><ul><li><a href=/>Home</a></ul></nav><article>|<h2>Title</h2><p>One part of the text.</p><ul><li>first item</li><li>second item</li></ul>"
+                              "<pre>x = 1</pre><blockquote>So it goes</blockquote><p>The end of it.|</article><footer>imprint</footer>",
+    "part of a name": "<nav><ul><li><a href=/>Home</a></ul></nav><div class='post-content'>|<h1>A heading</h1><p>The first one has several words in it.</p><p>Another follows.</p>"
+                      "<p>Third and last.</p>|</div><div class=site-footer>imprint</div>",
+    "names that tell nothing": "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav><div class=zq7>|<h1>A heading</h1><p>The first one has several words in it.</p>"
+                               "<p>Another follows, unlike it.</p><p>Third and last.</p>|</div><footer>imprint</footer>",
+    "quote in a bare value": "<article>|<p title=it's>Kept text.</p><p>It's more of the text.</p>|</article>",
+    "names of the layout": "<div class='page with-sidebar'><main>|<h1>Head</h1><p>Some text is here for you.</p>|</main><aside>something else</aside></div>",
+}
+
+
+@pytest.mark.parametrize("unnamed", [False, True])
+def test_main_text_under_unfamiliar_names(spark, sf01, unnamed):
+    pages = spark.read.parquet(f"{sf01}/pages.parquet")
+    if unnamed:  # no page to learn from names its main text
+        pages = pages.withColumn("html", F.regexp_replace("html", "(</?)article", "$1div"))
+    labeller = learn_labeller(pages)
+    for name, page in LAYOUTS.items():
+        main = page.split("|")[1]
+        want = [b.text for b in page_blocks(main)]
+        assert labeller.main_text([page_blocks(f"<html><body class='has-sidebar'>{page.replace('|', '')}</body></html>")]) == ["\n\n".join(want)], name
+    whole = extract_pages(pages, labeller).join(pages.select("page_id", "html"), "page_id").toPandas()
+    if unnamed:
+        assert (whole.n_chars > 0).mean() > 0.98
+    else:
+        want = whole.html.map(lambda page: "\n\n".join(b.text for b in page_blocks(page[page.index("<article>") : page.index("</article>")])))
+        assert (whole.text == want).all()
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<div ", "</b><i x='", "<!x", "<p>x</i></q></div>", '<a b="c', "<script ", "</script ", "<b a= "])
+def test_broken_pages_are_read_in_linear_time(piece):
+    def seconds(times):
+        start = time.process_time()
+        page_blocks(piece * times)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(64_000) < 40 * max(seconds(8_000), 0.005)  # 64 times as long if it were quadratic
+
+
 def test_rules_decide_and_models_judge_the_rest(spark):
     rng = random.Random(2)
     urls = [f"https://{rng.choice(['good', 'fine'])}{rng.randrange(99)}.com/a/{i}" for i in range(200)]
