@@ -52,3 +52,4 @@ KIND_DELETION = 5
 KIND_REPOST = 6
 KIND_REACTION = 7
 KIND_ZAP = 9735
+KIND_RELAY_LIST = 10002
