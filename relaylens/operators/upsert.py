@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaylens.session import remove_own_folder, run_folder
+
 BUCKET = "bucket"
 
 
@@ -35,14 +37,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder that the caller created in the same run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
-
-
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table read with its declared schema; a table with no rows (or none
     written yet) reads as empty instead of failing schema inference."""
@@ -71,7 +65,6 @@ def replace_rows(
     table_path: str,
     keys: Sequence[str],
     partition_col: str,
-    staging_path: str,
     replaced_keys: DataFrame | None = None,
 ) -> None:
     """Replaces every row whose ``keys`` appear in ``replaced_keys`` (by default the
@@ -82,8 +75,8 @@ def replace_rows(
     ``new_rows`` are worked out once, which for a micro-batch means one pass over its state.
     """
     spark, columns, schema = new_rows.sparkSession, new_rows.columns, new_rows.schema
-    new_path = f"{staging_path}-new"
-    new_rows.write.mode("overwrite").parquet(new_path)
+    new_path, merged_path = run_folder(spark, "new-rows"), run_folder(spark, "merged-rows")
+    new_rows.write.parquet(new_path)
     new_rows = spark.read.schema(schema).parquet(new_path).select(*columns)
     if replaced_keys is None:
         replaced_keys = new_rows.select(*keys, partition_col)
@@ -95,9 +88,9 @@ def replace_rows(
         merged = kept.unionByName(new_rows)
     else:
         merged = new_rows
-    merged.write.mode("overwrite").parquet(staging_path)
+    merged.write.parquet(merged_path)
     (
-        spark.read.schema(new_rows.schema).parquet(staging_path)
+        spark.read.schema(new_rows.schema).parquet(merged_path)
         .select(*columns)
         .hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -105,5 +98,5 @@ def replace_rows(
         .partitionBy(partition_col)
         .parquet(table_path)
     )
-    remove_own_folder(spark, staging_path)
+    remove_own_folder(spark, merged_path)
     remove_own_folder(spark, new_path)

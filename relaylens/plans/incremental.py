@@ -40,7 +40,7 @@ def write_profile_table(flat: DataFrame, path: str, buckets: int = DEFAULT_BUCKE
     )
 
 
-def merge_latest_profiles(arrived: DataFrame, path: str, staging: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_latest_profiles(arrived: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upserts the newest arrived profile per user into the stored table.
 
     An arrived profile replaces the stored one only when it is newer by (created_at,
@@ -52,7 +52,7 @@ def merge_latest_profiles(arrived: DataFrame, path: str, staging: str, buckets:
     touched = candidates.select("user_key")
     current = stored.join(touched, stored["user_key"].eqNullSafe(touched["user_key"]), "left_semi")
     winners = latest_per_key(current.unionByName(candidates), ["user_key"], [F.col("created_at"), F.col("event_id")])
-    replace_rows(winners, path, ["user_key"], BUCKET, staging)
+    replace_rows(winners, path, ["user_key"], BUCKET)
     return spark.read.parquet(path).select(*PROFILE_COLUMNS)
 
 
@@ -61,7 +61,7 @@ def write_daily_stats_table(flat: DataFrame, path: str) -> None:
     daily_network_stats(flat).write.mode("overwrite").partitionBy("activity_date").parquet(path)
 
 
-def merge_network_daily_stats(all_rows: DataFrame, arrived: DataFrame, path: str, staging: str) -> DataFrame:
+def merge_network_daily_stats(all_rows: DataFrame, arrived: DataFrame, path: str) -> DataFrame:
     """Recomputes the statistics of every arrival day present in ``arrived`` from all
     rows received that day, and replaces those days in the stored table.
 
@@ -78,7 +78,7 @@ def merge_network_daily_stats(all_rows: DataFrame, arrived: DataFrame, path: str
         "_day", F.to_date("received_at")
     )
     on_days = rows.join(days, rows["_day"] == days["activity_date"], "left_semi").drop("_day")
-    replace_rows(daily_network_stats(on_days), path, ["activity_date"], "activity_date", staging)
+    replace_rows(daily_network_stats(on_days), path, ["activity_date"], "activity_date")
     return spark.read.parquet(path).select(*NETWORK_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def run_merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
     path = os.path.join(root, "latest_profiles")
     write_profile_table(flatten_events(read_raw(spark, tables_dir)), path)
     arrived = flatten_events(read_raw(spark, tables_dir, ARRIVALS_TABLE))
-    return merge_latest_profiles(arrived, path, os.path.join(root, "_staging"))
+    return merge_latest_profiles(arrived, path)
 
 
 def run_merge_network_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def run_merge_network_daily_stats(spark: SparkSession, tables_dir: str) -> DataF
     write_daily_stats_table(flatten_events(read_raw(spark, tables_dir)), path)
     all_rows = flatten_events(read_raw_union(spark, tables_dir))
     arrived = read_raw(spark, tables_dir, ARRIVALS_TABLE)
-    return merge_network_daily_stats(all_rows, arrived, path, os.path.join(root, "_staging"))
+    return merge_network_daily_stats(all_rows, arrived, path)
 
 
 def _over_union(sql: str) -> str:

@@ -15,7 +15,7 @@ from relaylens.operators.sequence import stored
 from relaylens.plans import activity, engagement, graph, ingest, profiles, quality, zaps
 from relaylens.plans.ingest import FLAT_EVENTS_SQL, FLAT_UNION_SQL
 from relaylens.schemas import FLAT_COLUMNS
-from relaylens.session import run_folder, use_utc
+from relaylens.session import remove_own_folder, run_folder, use_utc
 from relaylens.sources.flat_table import load_full, load_incremental, read_flat_table, replace_partitions, table_folder
 from relaylens.sources.raw import read_raw, read_raw_union, resolve_as_of
 
@@ -28,7 +28,7 @@ class RowCountMismatch(RuntimeError):
     """Raised when valid plus quarantined rows do not account for every input row."""
 
 
-def validate_and_quarantine(raw: DataFrame, flat_path: str, quarantine_path: str, staging_path: str) -> DataFrame:
+def validate_and_quarantine(raw: DataFrame, flat_path: str, quarantine_path: str) -> DataFrame:
     """Writes valid rows as the flat table and rejected rows, with a reason, to a
     quarantine table, then checks that together they account for every input row.
 
@@ -37,7 +37,8 @@ def validate_and_quarantine(raw: DataFrame, flat_path: str, quarantine_path: str
     executor re-reads files instead of re-parsing the log.  Returns the quarantine.
     """
     spark = raw.sparkSession
-    flatten_with_reason(raw).write.mode("overwrite").parquet(staging_path)
+    staging_path = run_folder(spark, "classified")
+    flatten_with_reason(raw).write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     valid = staged.where(F.col(REASON).isNull()).select(*FLAT_COLUMNS)
     (
@@ -49,6 +50,7 @@ def validate_and_quarantine(raw: DataFrame, flat_path: str, quarantine_path: str
     )
     rejected = staged.where(F.col(REASON).isNotNull()).select(*QUARANTINE_COLUMNS)
     rejected.write.mode("overwrite").parquet(quarantine_path)
+    remove_own_folder(spark, staging_path)
 
     counts = raw.agg(F.count(F.lit(1))).first()[0]
     n_valid = read_flat_table(spark, flat_path).count()
@@ -218,7 +220,6 @@ def run_validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
         read_raw(spark, tables_dir),
         table_folder(root, "flat_events"),
         table_folder(root, "quarantine"),
-        table_folder(root, "staging"),
     )
 
 

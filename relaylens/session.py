@@ -57,4 +57,28 @@ def work_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of one job."""
-    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return own_folder(spark, os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}"))
+
+
+# Folders that this process writes and may therefore remove, as the file system names them.
+_own_folders: set[str] = set()
+
+
+def own_folder(spark: SparkSession, path: str) -> str:
+    """Notes that this run makes the folder ``path``, so that it may remove it later."""
+    _own_folders.add(_hadoop_path(spark, path)[1].toString())
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run made; any other stays."""
+    files, folder = _hadoop_path(spark, path)
+    if folder.toString() in _own_folders:
+        files.delete(folder, True)
+        _own_folders.discard(folder.toString())
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(found)

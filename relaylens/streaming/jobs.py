@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relaylens.operators.flatten import flatten_events
 from relaylens.operators.dedup import first_per_key
-from relaylens.operators.upsert import BUCKET, bucket_of, read_table, remove_own_folder, replace_rows
+from relaylens.operators.upsert import BUCKET, bucket_of, read_table, replace_rows
 from relaylens.plans.activity import (
     AS_OF_SQL,
     NETWORK_COLUMNS,
@@ -51,7 +51,7 @@ from relaylens.plans.graph import UNFOLLOWS_DAILY_SQL, changes_per_key, list_cha
 from relaylens.plans.ingest import FLAT_EVENTS_SQL
 from relaylens.plans.profiles import LATEST_PROFILES_SQL, PROFILE_COLUMNS, parse_profiles, user_key
 from relaylens.schemas import FLAT_COLUMNS, FLAT_SCHEMA, KIND_CONTACTS, KIND_PROFILE
-from relaylens.session import run_folder, use_utc, work_dir
+from relaylens.session import own_folder, remove_own_folder, run_folder, use_utc, work_dir
 from relaylens.streaming.source import read_raw_stream
 
 # Hash buckets of the stored tables keyed by user or note; a micro-batch rewrites
@@ -75,10 +75,6 @@ def _empty_flat(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FLAT_SCHEMA)
 
 
-def _staging(root: str, batch_id: int) -> str:
-    return os.path.join(root, "_staging", f"batch={batch_id}")
-
-
 # ---------------------------------------------------------------------------------
 # Ingest: parse and append.
 
@@ -162,8 +158,8 @@ def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = os.path.join(os.path.dirname(state_path), "_staging", f"first-copies-{batch_id}")
-        batch.write.mode("overwrite").parquet(staged)
+        staged = run_folder(spark, "first-copies")
+        batch.write.parquet(staged)
         rows = spark.read.schema(FLAT_SCHEMA).parquet(staged)
         earliest, newest_arrival = rows.agg(F.min("received_at"), F.max("received_at")).first()
         if earliest is None:
@@ -180,7 +176,7 @@ def start_first_copies(raw_stream: DataFrame, table_path: str, checkpoint: str,
         kept.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
         written = spark.read.schema(FLAT_SCHEMA).parquet(os.path.join(table_path, f"batch={batch_id}"))
         delta = written.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("received_at").alias("last_kept"))
-        own_state = os.path.join(state_path, f"batch={batch_id}")
+        own_state = own_folder(spark, os.path.join(state_path, f"batch={batch_id}"))
         (
             delta.select("id", "last_kept", F.to_date("last_kept").alias("kept_day"))
             .write.mode("overwrite")
@@ -216,11 +212,11 @@ def start_network_daily_stats(raw_stream: DataFrame, root: str, checkpoint: str,
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("activity_date", F.to_date("activity_date.start"))
-        replace_rows(rows, partials_path, ["activity_date", "npub"], "activity_date", _staging(root, batch_id))
+        replace_rows(rows, partials_path, ["activity_date", "npub"], "activity_date")
         spark = batch.sparkSession
         days = rows.select("activity_date").distinct()
         stored = read_table(spark, partials_path, rows.schema).join(days, "activity_date", "left_semi")
-        replace_rows(network_from_partials(stored), stats_path, ["activity_date"], "activity_date", _staging(root, batch_id))
+        replace_rows(network_from_partials(stored), stats_path, ["activity_date"], "activity_date")
 
     writer = _writer(partials, checkpoint, "update").foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -243,7 +239,7 @@ def start_user_activity(raw_stream: DataFrame, root: str, checkpoint: str, avail
     table = os.path.join(root, "user_activity_counts")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch, table, ["npub", "activity_date"], "activity_date", _staging(root, batch_id))
+        replace_rows(batch, table, ["npub", "activity_date"], "activity_date")
 
     writer = _writer(counts, checkpoint, "update").foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -283,7 +279,7 @@ def start_latest_profiles(raw_stream: DataFrame, root: str, checkpoint: str, buc
     table = os.path.join(root, "latest_profiles")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(profile_rows(batch, buckets), table, ["user_key"], BUCKET, _staging(root, batch_id))
+        replace_rows(profile_rows(batch, buckets), table, ["user_key"], BUCKET)
 
     writer = _writer(state, checkpoint, "update").foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -315,7 +311,7 @@ def start_content_engagement(raw_stream: DataFrame, root: str, checkpoint: str,
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BUCKET, bucket_of("note_id", buckets=buckets))
-        replace_rows(rows, table, ["note_id", "kind", "npub"], BUCKET, _staging(root, batch_id))
+        replace_rows(rows, table, ["note_id", "kind", "npub"], BUCKET)
 
     credits_writer = _writer(partials, os.path.join(checkpoint, "credits"), "update").foreachBatch(refresh)
     credits_query = _trigger(credits_writer, available_now, interval).start()
@@ -355,7 +351,7 @@ def start_unfollows(raw_stream: DataFrame, root: str, checkpoint: str, buckets:
         mine = stored.join(touched, stored["npub"].eqNullSafe(touched["npub"]), "left_semi")
         rows = list_changes(mine, None, added=False).withColumn(BUCKET, bucket_of("follower", buckets=buckets))
         replaced = touched.select(F.col("npub").alias("follower"), bucket_of("npub", buckets=buckets).alias(BUCKET))
-        replace_rows(rows, changes, ["follower"], BUCKET, _staging(root, batch_id), replaced_keys=replaced)
+        replace_rows(rows, changes, ["follower"], BUCKET, replaced_keys=replaced)
 
     writer = _writer(lists, checkpoint).foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()

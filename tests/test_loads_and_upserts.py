@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from relaylens.operators.flatten import flatten_events
-from relaylens.operators.upsert import replace_rows
+from relaylens.operators.upsert import replace_rows, table_exists
 from relaylens.plans.warehouse import validate_and_quarantine
 from relaylens.schemas import RAW_SCHEMA
-from relaylens.session import run_folder
+from relaylens.session import remove_own_folder, run_folder
 from relaylens.sources.flat_table import EPOCH, high_water_mark, load_full, load_incremental, read_flat_table
 from tests.oracle import spark_rows
 
@@ -66,7 +66,7 @@ def test_quarantine_reasons_and_row_accounting(spark):
         (_payload("ok"), DAY),
     ]
     root = tempfile.mkdtemp(prefix="quarantine-")
-    paths = [os.path.join(root, n) for n in ("flat", "quarantine", "staging")]
+    paths = [os.path.join(root, n) for n in ("flat", "quarantine")]
     quarantine = validate_and_quarantine(_raw(spark, rows), *paths)
     reasons = Counter(r.reason for r in quarantine.collect())
     assert reasons == Counter(
@@ -115,11 +115,10 @@ def test_empty_table_has_epoch_high_water_mark(spark):
 
 def test_replace_rows_handles_null_keys_and_keeps_other_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
-    staging = os.path.join(tempfile.mkdtemp(prefix="staging-"), "s")
     schema = "k string, p int, v int"
-    replace_rows(spark.createDataFrame([("a", 0, 1), (None, 0, 2), ("b", 1, 3)], schema), path, ["k"], "p", staging)
-    replace_rows(spark.createDataFrame([(None, 0, 20), ("c", 1, 30)], schema), path, ["k"], "p", staging)
-    replace_rows(spark.createDataFrame([(None, 0, 20), ("c", 1, 30)], schema), path, ["k"], "p", staging)
+    replace_rows(spark.createDataFrame([("a", 0, 1), (None, 0, 2), ("b", 1, 3)], schema), path, ["k"], "p")
+    replace_rows(spark.createDataFrame([(None, 0, 20), ("c", 1, 30)], schema), path, ["k"], "p")
+    replace_rows(spark.createDataFrame([(None, 0, 20), ("c", 1, 30)], schema), path, ["k"], "p")
     got = sorted((r.k or "", r.v) for r in spark.read.parquet(path).collect())
     assert got == [("", 20), ("a", 1), ("b", 3), ("c", 30)]
 
@@ -134,6 +133,14 @@ def test_replacing_works_out_the_new_rows_once(spark):
     root = run_folder(spark, "upsert")
     for value in ("old", "new"):
         rows = spark.range(10).select(F.udf(count, "long")("id").alias("id"), F.lit(value).alias("value"), (F.col("id") % 2).alias("part"))
-        replace_rows(rows, f"{root}/table", ["id"], "part", f"{root}/staging")
+        replace_rows(rows, f"{root}/table", ["id"], "part")
     assert seen.value == 20
     assert [r.value for r in spark.read.parquet(f"{root}/table").collect()] == ["new"] * 10
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    given, own = str(tmp_path / "given"), run_folder(spark, "own")
+    for path in (given, own):
+        spark.range(3).write.parquet(path)
+        remove_own_folder(spark, path)
+    assert table_exists(spark, given) and not table_exists(spark, own)
