@@ -5,11 +5,12 @@ from __future__ import annotations
 import contextlib
 import posixpath
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.operators.sequence import stored
-from relaylens.operators.upsert import remove_own_folder
+from relaylens.session import remove_own_folder
 from relaylens.sources.raw import table_path
 
 # Texts differ in length by orders of magnitude, so batches are bounded by bytes, not rows.
@@ -55,6 +56,6 @@ def step(df: DataFrame, name: str) -> DataFrame:
 
 
 def forget(finished: DataFrame) -> None:
-    """Removes the table that ``step`` wrote for ``finished``, once every later step has read it."""
-    for folder in {posixpath.dirname(f) for f in finished.inputFiles()}:
+    """Removes the table that ``step`` wrote for ``finished``, once every later step has read it; any other table stays."""
+    for folder in {posixpath.dirname(unquote(f)) for f in finished.inputFiles()}:
         remove_own_folder(finished.sparkSession, folder)

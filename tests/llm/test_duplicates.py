@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -12,6 +13,8 @@ from relaylens.llm.block_naming import exact_duplicates, without_exact_duplicate
 from relaylens.llm.components import connected_components
 from relaylens.llm.simhash import fingerprint_links, near_duplicates, one_of_each_group
 from relaylens.llm.suffix_dedup import repeated_passages, without_repeated_passages
+from relaylens.llm.tables import forget, step
+from relaylens.operators.upsert import table_exists
 
 SCHEMA = "doc_id long, text string, kept string, key int"
 
@@ -153,3 +156,13 @@ def test_empty_tables_and_kept_columns(spark, rows):
         assert operator(empty).count() == 0
     cut = without_repeated_passages(_frame(spark, rows))
     assert cut.columns == ["doc_id", "text", "kept", "key"] and cut.count() == len(rows)
+
+
+def test_a_finished_step_is_removed_and_a_given_table_stays(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    finished = step(given, "finished step")
+    folder = finished.inputFiles()[0].rsplit("/", 1)[0]
+    forget(given)
+    forget(finished)
+    assert given.count() == 3 and not table_exists(spark, unquote(folder))
