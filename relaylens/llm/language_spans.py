@@ -24,6 +24,8 @@ from relaylens.llm.tables import bounded_batches
 
 #: Labelled texts of each language that the scores are learned from, at most.
 TEXTS_PER_LANGUAGE = 400
+#: Characters that each of them teaches, at most, so that a few very long ones neither fill the driver nor outweigh the rest.
+CHARS_PER_TEXT = 20_000
 #: What a change of language costs, in nats.
 SWITCH = 16.0
 _SLOT_BITS = 17
@@ -168,9 +170,13 @@ def _best_path(scores: np.ndarray) -> np.ndarray:
     return np.array(path[::-1])
 
 
-def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageScores:
+def learn_languages(
+    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, chars_per_text: int = CHARS_PER_TEXT
+) -> LanguageScores:
     """Learns from at most ``texts_per_language`` rows of each ``lang`` of ``labelled`` (``doc_id, text, lang``).
 
+    A longer text than ``chars_per_text`` teaches that many characters; predictions always read whole texts.
+
     The rows with the smallest hashes of their ids serve.  Each language's number of rows
     tells below which hash about twice as many lie as are wanted, so only these are sorted.
     """
@@ -179,7 +185,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     share = F.lit(2.0 * texts_per_language + 50) / F.col("_n")
     near = usable.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(F.col("place") / 2.0**64 + 0.5 <= share)
     order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    sample = near.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= texts_per_language)
+    taught = F.substring("text", 1, chars_per_text).alias("text")
+    sample = near.select("lang", taught, F.row_number().over(order).alias("n")).where(F.col("n") <= texts_per_language)
     return LanguageScores.learned([(r.lang, r.text) for r in sample.select("lang", "text").collect()])
 
 

@@ -35,6 +35,13 @@ def test_scripts_narrow_the_languages(spark):
     assert [script_of(w) for w in ("1a", "Я", "字", "...")] == ["latin", "cyrillic", "han", None]
 
 
+def test_a_very_long_text_does_not_outweigh_the_rest(spark):
+    # made-up labels: most of the long English text is German
+    rows = [(1, "the word and the deed " * 20 + "das wort und die tat " * 20_000, "en"), (2, "das wort und die tat " * 20, "de")]
+    scores = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), chars_per_text=440)
+    assert scores.predict("das wort und die tat")[0] == "de" and scores.predict("the word and the deed")[0] == "en"
+
+
 def test_no_labelling_of_a_short_text_scores_better_than_its_spans():
     rng = np.random.default_rng(8)
     words = list("abcdef")
