@@ -52,7 +52,7 @@ from relaylens.plans.ingest import FLAT_EVENTS_SQL
 from relaylens.plans.profiles import LATEST_PROFILES_SQL, PROFILE_COLUMNS, parse_profiles, user_key
 from relaylens.schemas import FLAT_COLUMNS, FLAT_SCHEMA, KIND_CONTACTS, KIND_PROFILE
 from relaylens.session import own_folder, remove_own_folder, run_folder, use_utc, work_dir
-from relaylens.streaming.source import read_raw_stream
+from relaylens.streaming.source import read_table_stream
 
 # Hash buckets of the stored tables keyed by user or note; a micro-batch rewrites
 # only the buckets its keys fall in.
@@ -375,7 +375,7 @@ def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
 def _run(spark: SparkSession, tables_dir: str, name: str, start, read, table: str = "relay_events") -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, name)
-    raw = read_raw_stream(spark, tables_dir, f"{table}.parquet")
+    raw = read_table_stream(spark, tables_dir, table)
     await_all(start(raw, root, os.path.join(root, "_checkpoint")))
     return read(spark, root)
 

@@ -200,3 +200,13 @@ def test_unfollows_revised_when_a_list_arrives_late_between_two_lists(spark):
         jobs.read_unfollows,
         lambda flat: graph.unfollows_daily(flat, None, None),
     )
+
+
+def test_a_log_of_several_files_is_read_whole(spark, tmp_path):
+    table = tmp_path / "relay_events.parquet"
+    table.mkdir()
+    _write_file(str(table), "part-0.parquet", [(_event("e1", 1, "alice", T0), T0), (None, T0)])
+    _write_file(str(table), "part-1.snappy.parquet", [(_event("e1", 1, "alice", T0), T0 + dt.timedelta(hours=1)), (_event("p1", 0, "bob", T0), T0)])
+    _same(jobs.run_streaming_ingest(spark, str(tmp_path)), _batch_flat(spark, str(table)))
+    assert jobs.run_streaming_dedup_first_copy(spark, str(tmp_path)).count() == 3
+    assert jobs.run_streaming_latest_profiles(spark, str(tmp_path)).count() == 1
