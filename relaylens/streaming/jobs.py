@@ -86,8 +86,8 @@ def start_ingest(raw_stream: DataFrame, table_path: str, checkpoint: str, availa
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ingested table through the file sink's commit log (committed files only)."""
-    return spark.read.parquet(table_path).select(*FLAT_COLUMNS)
+    """The ingested table through the file sink's commit log (committed files only); empty if nothing arrived yet."""
+    return read_table(spark, table_path, FLAT_SCHEMA).select(*FLAT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------

@@ -210,3 +210,9 @@ def test_a_log_of_several_files_is_read_whole(spark, tmp_path):
     _same(jobs.run_streaming_ingest(spark, str(tmp_path)), _batch_flat(spark, str(table)))
     assert jobs.run_streaming_dedup_first_copy(spark, str(tmp_path)).count() == 3
     assert jobs.run_streaming_latest_profiles(spark, str(tmp_path)).count() == 1
+
+
+def test_a_log_without_rows_gives_empty_tables(spark, tmp_path):
+    _write_file(str(tmp_path), "relay_events.parquet", [])
+    assert jobs.run_streaming_ingest(spark, str(tmp_path)).count() == 0
+    assert jobs.run_streaming_dedup_first_copy(spark, str(tmp_path)).count() == 0
