@@ -84,18 +84,27 @@ def _gains(counts: DataFrame) -> DataFrame:
             found = grams.select("seq", *[chance(m, F.lit(1 / 256)) for m in ("allowed", "blocked")])
         else:
             before = found.select(F.col("seq").alias("shorter"), F.col("allowed_chance").alias("allowed_before"), F.col("blocked_chance").alias("blocked_before"))
-            found = grams.join(before, "shorter").select("seq", *[chance(m, F.col(f"{m}_before")) for m in ("allowed", "blocked")])
+            found = grams.join(before.hint("merge"), "shorter").select("seq", *[chance(m, F.col(f"{m}_before")) for m in ("allowed", "blocked")])
     return found.select("seq", F.round((F.log("allowed_chance") - F.log("blocked_chance")) * _UNIT).cast("bigint").alias("gain"))
 
 
+def _with_scores(rows: DataFrame, gains: DataFrame) -> DataFrame:
+    """``rows`` (``row, text`` and more) with ``score``, the gain per character.
+
+    Stored addresses compress so well that Spark takes their sequences for a small table; it must
+    not send these to every executor by way of the driver, as there is one for each character.
+    """
+    # whole numbers add up to the same score in any order
+    scores = _sequences(rows).hint("merge").join(gains, "seq").groupBy("row").agg((F.sum("gain") / F.count(F.lit(1)) / _UNIT).alias("score"))
+    return rows.hint("merge").join(scores, "row")
+
+
 def _scored(rows: DataFrame) -> DataFrame:
     """``rows`` (``row, allowed, text``) with ``score``, the gain per character; those with ``allowed`` not null teach the models."""
     times = lambda which: F.count_if(F.coalesce(which, F.lit(False)))
     counts = step(_sequences(rows).groupBy("seq").agg(times(F.col("allowed")).alias("allowed"), times(~F.col("allowed")).alias("blocked")), "url-sequences")
     gains = step(_gains(counts), "url-gains")
-    # whole numbers add up to the same score in any order
-    scores = _sequences(rows).join(gains, "seq").groupBy("row").agg((F.sum("gain") / F.count(F.lit(1)) / _UNIT).alias("score"))
-    return step(rows.join(scores, "row"), "url-scores")
+    return step(_with_scores(rows, gains), "url-scores")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

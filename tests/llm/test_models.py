@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from relaylens.llm.language_spans import SWITCH, LanguageScores, learn_languages, predict_languages, script_of
 from relaylens.llm.page_text import extract_pages, learn_labeller, page_blocks
 from relaylens.llm.pivot_search import scaled_vectors, top_inner_products
-from relaylens.llm.url_filter import Rule, judge_urls
+from relaylens.llm.url_filter import Rule, _with_scores, judge_urls
 
 
 def test_languages_of_held_out_texts_and_mixed_text(spark, sf01):
@@ -180,3 +180,9 @@ def test_nearest_vectors_match_all_products(spark):
         assert mine.vec_id.tolist() == best and mine.score.tolist() == score[best].tolist()
     assert got.query_id.nunique() == 30
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_scoring_addresses_sends_no_table_through_the_driver(spark):
+    rows = spark.createDataFrame([(1, True, "a.org/x"), (2, None, "b.org/y")], "row long, allowed boolean, text string")
+    gains = spark.createDataFrame([(10, 5)], "seq long, gain long")
+    assert "Broadcast" not in _with_scores(rows, gains)._jdf.queryExecution().executedPlan().toString()
