@@ -16,6 +16,10 @@ so one suffix stands for a run of neighbouring positions:
   document's segment are sorted in the same way, each by itself.  They are only made on
   the way to their bucket, as they take many times the room of their segments.
 
+Equal windows share their anchor, so anchors can be taken a part at a time.  Larger corpora
+go through all of this in ``PASSES`` passes, each with its share of the anchors, and the disk
+holds the segments and windows of one pass only.
+
 Splitters are shorter than a match, so suffixes that match always share a bucket and a
 run never crosses a boundary; equal suffixes of one batch are merged before they are
 dealt, so a passage in a third of all documents puts one suffix per batch in its bucket.
@@ -24,6 +28,7 @@ Likewise a batch reports an anchor that it holds in several documents only twice
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -42,6 +47,9 @@ _SPLIT = 16
 BUCKET_BYTES = 16 << 20
 #: Splitters are limited in number; beyond it each range is cut further by a hash of the leading bytes.
 RANGES = 1 << 14
+#: Passes over a corpus, each with a part of the anchors; texts of less than ``ONE_PASS_BYTES`` need one.
+PASSES = 4
+ONE_PASS_BYTES = 32 << 20
 _CHUNK = 1 << 20
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 _FIRST = np.iinfo(np.int64).min
@@ -188,12 +196,15 @@ def _by_document(rows: DataFrame, homes: int) -> DataFrame:
     return rows.select("home", "keys", "spans").repartitionById(homes, "home").sortWithinPartitions("home").mapInArrow(_at_home, "key bigint, spans binary")
 
 
-def _anchors(buckets: int, match: int):
+def _anchors(buckets: int, match: int, part: int, parts: int):
+    """Segments whose anchor belongs to this part, dealt to buckets by the anchor's bytes."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = _buffers(batch["text"])
             doc_key, doc_id = batch["key"].to_numpy().view(np.uint64), batch["doc_id"].to_numpy()
-            for first, last, anchor, gram in segments(data, offsets[1:], match):
+            for found in segments(data, offsets[1:], match):
+                here = _scramble(found[3]) % np.uint64(parts) == part
+                first, last, anchor, gram = (x[here] for x in found)
                 if not len(first):
                     continue
                 doc = np.searchsorted(offsets, first, "right") - 1
@@ -392,7 +403,17 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     splitters = np.unique(found[np.arange(1, ranges) * len(found) // ranges]) if len(found) else found
     buckets = -(-buckets // (len(splitters) + 1)) * (len(splitters) + 1)
 
-    anchors = docs.mapInArrow(_anchors(buckets, match), "bucket int, gram binary, content binary, key binary, span binary, known binary")
+    parts = PASSES if n_bytes >= ONE_PASS_BYTES else 1
+    passes = [_spans_of_part(docs, match, splitters, buckets, part, parts) for part in range(parts)]
+    spans = step(_by_document(functools.reduce(DataFrame.union, passes), buckets), "repeated-spans")
+    for found in passes:
+        forget(found)
+    return spans
+
+
+def _spans_of_part(docs: DataFrame, match: int, splitters: np.ndarray, buckets: int, part: int, parts: int) -> DataFrame:
+    """``home, keys, spans``: the repeats among windows whose anchor belongs to this part, as a finished step."""
+    anchors = docs.mapInArrow(_anchors(buckets, match, part, parts), "bucket int, gram binary, content binary, key binary, span binary, known binary")
     repeated = step(
         anchors.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated(buckets), "home int, keys binary, spans binary"),
         "repeated-anchors")
@@ -405,7 +426,7 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     forget(suffixes)
     windows = sorted_.where("home is null").mapInArrow(_window_suffixes(splitters, buckets, match), _ROW_DDL)
     last = by_bucket(windows).mapInArrow(_sorted_buckets(buckets), _ROW_DDL)
-    spans = step(_by_document(sorted_.union(last).where("home is not null"), buckets), "repeated-spans")
+    spans = step(sorted_.union(last).where("home is not null").select("home", "keys", "spans"), "spans-of-part")
     forget(sorted_)
     return spans
 

@@ -166,3 +166,23 @@ def test_a_finished_step_is_removed_and_a_given_table_stays(spark, tmp_path):
     forget(given)
     forget(finished)
     assert given.count() == 3 and not table_exists(spark, unquote(folder))
+
+
+def test_passes_share_the_intermediate_rows_and_give_the_same_spans(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, name):
+        finished = step(df, name)
+        if name == "repeated-anchors":
+            sizes[passes].append(finished.selectExpr("sum(octet_length(spans))").first()[0] or 0)
+        return finished
+
+    monkeypatch.setattr(suffix_dedup, "step", counted)
+    monkeypatch.setattr(suffix_dedup, "ONE_PASS_BYTES", 0)
+    results = []
+    for passes in (1, 3):
+        sizes[passes] = []
+        monkeypatch.setattr(suffix_dedup, "PASSES", passes)
+        results.append({tuple(r) for r in repeated_passages(_frame(spark, _edited_copies())).collect()})
+    assert results[0] == results[1] and sum(sizes[3]) == sum(sizes[1])
+    assert len(sizes[3]) == 3 and max(sizes[3]) < 0.6 * sizes[1][0]
