@@ -16,6 +16,7 @@ from relaylens.plans.warehouse import validate_and_quarantine
 from relaylens.schemas import RAW_SCHEMA
 from relaylens.session import remove_own_folder, run_folder
 from relaylens.sources.flat_table import EPOCH, high_water_mark, load_full, load_incremental, read_flat_table
+from tests.events import delivery, log_of
 from tests.oracle import spark_rows
 
 DAY = dt.date(2024, 4, 29)
@@ -144,3 +145,19 @@ def test_only_folders_of_this_run_are_removed(spark, tmp_path):
         spark.range(3).write.parquet(path)
         remove_own_folder(spark, path)
     assert table_exists(spark, given) and not table_exists(spark, own)
+
+
+def test_raw_deliveries_are_parsed_after_they_were_spread(spark, tmp_path):
+    # made-up deliveries of two days
+    raw = log_of(spark, [delivery(1, "a", f"e{i}", content="text", received=i % 2) for i in range(6)])
+    seen = []
+
+    def parse(rows):
+        seen.append((rows.columns, rows._jdf.queryExecution().optimizedPlan().toString()))
+        return flatten_events(rows)
+
+    want = Counter(spark_rows(flatten_events(raw)))
+    path = str(tmp_path / "flat")
+    assert Counter(spark_rows(load_full(raw, path, dt.date(2024, 3, 2), parse=parse))) == want
+    assert Counter(spark_rows(load_incremental(raw, path, parse=parse))) == want
+    assert len(seen) == 2 and all(c == raw.columns and "RebalancePartitions" in plan for c, plan in seen)
