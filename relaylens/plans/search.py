@@ -30,10 +30,11 @@ def note_search_index(events: DataFrame) -> DataFrame:
     """One row for every word of every note in ``events``, weighted by BM25 (k1 = 1.2, b = 0.75).
 
     A word counts more the fewer notes hold it, the more often it stands in the note and the
-    shorter the note is.  Notes without words have no row.  Words are counted by word and note,
-    so one that every note holds is spread over all tasks.
+    shorter the note is.  Notes without words have no row.  Notes are spread before they are cut
+    into words, so counting moves each text once and not each word with its note's id.
     """
-    notes = events.where(F.col("kind") == KIND_NOTE).select(F.col("id").alias("note_id"), words_of(F.col("content")).alias("words"))
+    notes = events.where(F.col("kind") == KIND_NOTE).select(F.col("id").alias("note_id"), "content").repartition("note_id")
+    notes = notes.select("note_id", words_of(F.col("content")).alias("words"))
     each = notes.select("note_id", F.size("words").cast("bigint").alias("note_words"), F.posexplode("words").alias("place", "word"))
     counted = stored(each.groupBy("word", "note_id", "note_words").agg(
         F.count(F.lit(1)).alias("occurrences"), (F.min("place") == 0).alias("is_first")), "note-words")

@@ -67,3 +67,18 @@ def test_plans_match_choosing_each_relay_from_all(spark):
         spark.createDataFrame([*edges, *sorted(edges)[:50]], "src string, dst string").repartition(5),
         spark.createDataFrame(list(written.items()), "pubkey string, relays array<string>")).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_words_are_counted_without_moving_them(spark, monkeypatch):
+    plans = []
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(search, "stored", seen)
+    notes = spark.createDataFrame([("n1", 1, "one two two"), ("n2", 1, "two")], "id string, kind long, content string")
+    got = {(r.word, r.note_id, r.occurrences) for r in search.note_search_index(notes).collect()}
+    assert got == {("one", "n1", 1), ("two", "n1", 2), ("two", "n2", 1)}
+    counting = plans[0].split("Generate")[0]
+    assert "Aggregate" in counting and "Exchange" not in counting
