@@ -7,23 +7,21 @@ so one suffix stands for a run of neighbouring positions:
 * Every window of ``match`` bytes has an anchor, the place in it whose following
   ``GRAM`` bytes hash lowest.  Equal windows have the same anchor.  Neighbouring windows
   with one anchor form a segment.
-* Only segments whose anchor's bytes stand in several documents can repeat.  Finding
-  them takes one shuffle of hashes, and decides nothing but what is sorted next.
-* The segments' suffixes are dealt to buckets by leading bytes, with splitters from a
-  sample, and each bucket is sorted by multikey quicksort (eight bytes at a time).  In a
-  run of equal suffixes all but the first document's are repeats.
-* Where the same anchor also occurs in differing segments, the windows of the first
-  document's segment are sorted in the same way, each by itself.  They are only made on
-  the way to their bucket, as they take many times the room of their segments.
-
-Equal windows share their anchor, so anchors can be taken a part at a time.  Larger corpora
-go through all of this in ``PASSES`` passes, each with its share of the anchors, and the disk
-holds the segments and windows of one pass only.
-
-Splitters are shorter than a match, so suffixes that match always share a bucket and a
-run never crosses a boundary; equal suffixes of one batch are merged before they are
-dealt, so a passage in a third of all documents puts one suffix per batch in its bucket.
-Likewise a batch reports an anchor that it holds in several documents only twice.
+* Only segments whose anchor's bytes stand in several documents can repeat.  To find them,
+  half of each hash is shuffled with the number of the document's home, a group of documents;
+  the home gets back which hashes are shared.  This decides nothing but what is sorted next.
+* Shared segments are dealt to buckets by their anchor's bytes.  Each bucket is sorted by
+  multikey quicksort (eight bytes at a time); in a run of equal suffixes all but the first
+  document's are repeats.  Where an anchor also occurs in differing segments, the windows
+  of the first document's segment are sorted in the same way, each by itself.
+
+An anchor in ``HOT`` documents or more sends its windows one by one, dealt by all their bytes,
+so a phrase that all documents hold in surroundings of their own fills no bucket.  Equal
+segments of one batch are merged before they are dealt, so a passage in a third of all
+documents puts one segment per batch in its bucket.
+
+Larger corpora send their texts home, and sort their segments, in ``PASSES`` passes, and the
+disk holds the shuffled rows of one pass only.  No text is shuffled twice for this.
 """
 
 from __future__ import annotations
@@ -42,15 +40,18 @@ from relaylens.llm.tables import bounded_batches, forget, step
 
 MATCH_BYTES = 50
 GRAM = 24
-_SPLIT = 16
-#: Text bytes whose anchors or suffixes meet in one bucket, on average.
+#: Text bytes whose anchors or segments meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
-#: Splitters are limited in number; beyond it each range is cut further by a hash of the leading bytes.
+#: Partitions of a shuffle are limited in number; beyond it each holds several buckets, one after the other.
 RANGES = 1 << 14
-#: Passes over a corpus, each with a part of the anchors; texts of less than ``ONE_PASS_BYTES`` need one.
+#: Documents that make an anchor too frequent for one bucket.
+HOT = 1 << 10
+#: Passes over a corpus, each with a part of the texts and segments; texts of less than ``ONE_PASS_BYTES`` need one.
 PASSES = 4
 ONE_PASS_BYTES = 32 << 20
 _CHUNK = 1 << 20
+#: Segments or windows sorted at a time.
+_SORTED = 1 << 18
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 _FIRST = np.iinfo(np.int64).min
 
@@ -192,174 +193,220 @@ def _at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _by_key(_joined(rows, "keys", np.uint64), _joined(rows, "spans", np.uint64))
 
 
-def _by_document(rows: DataFrame, homes: int) -> DataFrame:
-    return rows.select("home", "keys", "spans").repartitionById(homes, "home").sortWithinPartitions("home").mapInArrow(_at_home, "key bigint, spans binary")
+def _together(rows: DataFrame, number: str, of: int, *order: Column) -> DataFrame:
+    """Rows with one ``number`` (below ``of``) in one partition, one after the other."""
+    partitions = min(of, RANGES)
+    return rows.repartitionById(partitions, F.col(number) % partitions).sortWithinPartitions(number, *order)
 
 
-def _anchors(buckets: int, match: int, part: int, parts: int):
-    """Segments whose anchor belongs to this part, dealt to buckets by the anchor's bytes."""
+def _by_document(rows: DataFrame, homes: int) -> DataFrame:
+    return _together(rows.select("home", "keys", "spans"), "home", homes).mapInArrow(_at_home, "key bigint, spans binary")
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where rows begin that differ from the row before."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def _tags(gram: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of an anchor's hash, and 32 bits that tell it from others there."""
+    h = _scramble(gram * _MIX[2])
+    return (h % np.uint64(buckets)).astype(np.int64), (h >> np.uint64(32)).astype(np.uint32)
+
+
+def _held(gram: np.ndarray, doc: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``anchor's hash, home, number of documents``, each pair of the first two once."""
+    order = np.argsort(gram)
+    gram = gram[order]
+    starts = _starts(gram)
+    number = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(gram)]))
+    by_home = np.argsort(home, kind="stable")
+    place = np.empty_like(by_home)
+    place[by_home] = np.arange(len(home))
+    held = np.sort(number << 32 | place[doc[order]])
+    held = held[_starts(held)]
+    number, home = held >> 32, home[by_home[held & 0xFFFFFFFF]]
+    pairs = _starts(number, home)
+    return gram[starts[number[pairs]]], home[pairs], np.diff(np.r_[pairs, len(held)])
+
+
+def _segments_of(texts: pa.Array, match: int) -> tuple[np.ndarray, ...]:
+    """Bytes and offsets of the texts, and their segments with the text that each lies in."""
+    data, offsets = _buffers(texts)
+    none = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    first, last, anchor, gram = (np.concatenate(x) for x in zip(none, *segments(data, offsets[1:], match), strict=True))
+    return data, offsets, first, last, anchor, gram, np.searchsorted(offsets, first, "right") - 1
+
+
+def _anchors(buckets: int, match: int):
+    """Which anchors each home holds, dealt to buckets by the anchor's bytes."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _buffers(batch["text"])
-            doc_key, doc_id = batch["key"].to_numpy().view(np.uint64), batch["doc_id"].to_numpy()
-            for found in segments(data, offsets[1:], match):
-                here = _scramble(found[3]) % np.uint64(parts) == part
-                first, last, anchor, gram = (x[here] for x in found)
-                if not len(first):
-                    continue
-                doc = np.searchsorted(offsets, first, "right") - 1
-                # the anchor's hash and this one of all bytes before and after tell anchors with differing surroundings apart
-                content = (last - first + 1 + 256 * (anchor - first)).astype(np.uint64)
-                eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-                for k in range(0, match - GRAM, 8):
-                    for p in (np.minimum(first + k, anchor), np.maximum(last + match - 8 - k, anchor + GRAM - 8)):
-                        content = _scramble(content * _MIX[0] + np.ascontiguousarray(eight[p]).view("<u8")[:, 0])
-                span = ((first - offsets[doc]) << 16 | (anchor - first) << 8 | last - first).astype(np.uint64)
-                order = np.lexsort((doc_id[doc], content, gram))
-                g, c, d = gram[order], content[order], doc[order]
-                same = np.r_[False, (g[1:] == g[:-1]) & (c[1:] == c[:-1])]
-                other = same & np.r_[False, doc_id[d[1:]] != doc_id[d[:-1]]]
-                # of equal segments in this batch one looks for more; the others are known to repeat
-                state = np.where(same & other, 2, np.where(np.r_[other[1:], False], 1, 0)).astype(np.uint8)
-                # an anchor that several documents here surround differently: its first and its last content tell the bucket
-                starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-                ends_ = np.r_[starts[1:], len(g)]
-                ids = doc_id[d]
-                mixed = (c[starts] != c[ends_ - 1]) & (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts))
-                reports = np.zeros(len(g), bool)
-                reports[starts] = True
-                new_content = np.maximum.accumulate(np.where(np.r_[True, (g[1:] != g[:-1]) | (c[1:] != c[:-1])], np.arange(len(g)), 0))
-                reports[new_content[ends_ - 1]] = True
-                mixed = np.repeat(mixed, ends_ - starts) & (state != 2)
-                known = np.empty(len(order), np.uint8)
-                known[order] = np.where(mixed, np.where(reports, 1, 3), state)
-                bucket = np.where(known >= 2, doc_key[doc], gram) % np.uint64(buckets)
-                # in the documents' order, so that keys and places compress well
-                yield _dealt(bucket, gram=gram, content=content, key=doc_key[doc], span=span, known=known)
-
-    return of
-
-
-def _repeated(homes: int):
-    """Segments whose anchor stands in several documents; the span's lowest bit tells that its segments differ."""
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            gram, content, key, span = (_joined(rows, c, np.uint64) for c in ("gram", "content", "key", "span"))
-            known = _joined(rows, "known", np.uint8)
-            gram = np.where(known >= 2, key ^ span, gram)
-            order = np.argsort(gram)
-            gram, content, key, span, known = gram[order], content[order], key[order], span[order], known[order]
-            starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-            sizes = np.diff(np.r_[starts, len(gram)])
-            differ = lambda x: np.repeat(np.minimum.reduceat(x, starts) != np.maximum.reduceat(x, starts), sizes)
-            some = differ(key) | np.repeat(np.maximum.reduceat(known, starts) > 0, sizes)
-            yield _homed(key[some], span[some] << np.uint64(1) | (differ(content) | (known == 3))[some], homes)
+            *_, gram, doc = _segments_of(batch["text"], match)
+            gram, home, docs = _held(gram, doc, batch["home"].to_numpy().astype(np.int64))
+            bucket, tag = _tags(gram, buckets)
+            # home by home, so that their numbers compress well
+            order = np.argsort(bucket << 32 | home)
+            yield _dealt(bucket[order], tags=tag[order], homes=home[order].astype(np.uint32), docs=np.minimum(docs[order], 0xFFFF).astype(np.uint16))
 
     return of
 
 
-def _bucket_of(rows: np.ndarray, splitters: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets of suffixes by their leading bytes: the range between two splitters, and a part of it if there are more buckets than ranges."""
-    lead = np.ascontiguousarray(rows[:, :_SPLIT])
-    ranges, parts = np.searchsorted(splitters, lead.view(f"S{_SPLIT}")[:, 0], "right"), -(-buckets // (len(splitters) + 1))
-    if parts == 1:
-        return ranges
-    words = lead.view(np.uint64)
-    return ranges * parts + (_scramble(words[:, 0] * _MIX[0] + _scramble(words[:, 1])) % np.uint64(parts)).astype(np.int64)
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tells each home which of its anchors stand in several documents, and which in very many."""
+    for rows in _groups(batches):
+        tag, home, docs = _joined(rows, "tags", np.uint32), _joined(rows, "homes", np.uint32), _joined(rows, "docs", np.uint16)
+        order = np.argsort(tag)
+        tag, home = tag[order], home[order]
+        starts = _starts(tag)
+        total = np.repeat(np.add.reduceat(docs[order].astype(np.int64), starts), np.diff(np.r_[starts, len(tag)]))
+        some = total > 1
+        pairs, at = np.unique(home[some].astype(np.int64) << 32 | tag[some], return_index=True)
+        found = _dealt(pairs >> 32, tags=pairs.astype(np.uint32), hot=(total[some][at] >= HOT).astype(np.uint8))
+        yield found.rename_columns(["home", "tags", "hot"]).append_column("bucket", pa.array([rows[0]["bucket"][0].as_py()] * len(found), pa.int32()))
 
 
-def _suffixes(splitters: np.ndarray, buckets: int, rows: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorts suffixes of one batch, reports those a smaller document of the batch has and deals out the rest."""
-    order, run = sorted_runs(np.ascontiguousarray(rows).view(">u8").astype(np.uint64))
-    repeats = _repeats(run, columns["doc"][order])
-    gone, own = order[repeats], np.sort(order[~repeats])
-    yield _covered(columns["key"][gone], columns["start"][gone], columns["size"][gone], buckets)
-    dealt = _dealt(_bucket_of(rows[own], splitters, buckets), suffix=rows[own], **{k: v[own] for k, v in (columns | {"size": columns["size"].astype(np.uint16)}).items()})
-    yield _all_columns(dealt)
+_ROW = {"home": pa.int32(), "keys": pa.binary(), "spans": pa.binary(), "bucket": pa.int32(), "rows": pa.binary(), "docs": pa.binary()}
+_ROW_DDL = "home int, keys binary, spans binary, bucket int, rows binary, docs binary"
 
 
-_ROW = {"home": pa.int32(), "keys": pa.binary(), "spans": pa.binary(), "bucket": pa.int32(), "suffix": pa.binary(), "doc": pa.binary(), "owner": pa.binary(), "start": pa.binary(), "size": pa.binary(), "mixed": pa.binary()}
-_ROW_DDL = "home int, keys binary, spans binary, bucket int, suffix binary, doc binary, owner binary, start binary, size binary, mixed binary"
+def _covered(found: list[tuple[np.ndarray, ...]], homes: int) -> pa.RecordBatch:
+    """Repeats (``key, start, size``) on the way back to their documents; those that touch become one."""
+    key, start, size = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((start, key))
+    key, start, end = key[order], start[order], (start + size)[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (start[1:] > end[:-1])
+    new = np.flatnonzero(new)
+    end = np.maximum.reduceat(end, new) if len(new) else end
+    return _homed(key[new], start[new] << 32 | end - start[new], homes)
 
 
 def _all_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
     have = dict(zip(batch.schema.names, batch.columns, strict=True))
-    if "bucket" in have:
-        have["owner"] = have.pop("key")
     return pa.RecordBatch.from_pydict({k: have.get(k, pa.nulls(len(batch), t)) for k, t in _ROW.items()})
 
 
-def _covered(key: np.ndarray, start: np.ndarray, size: np.ndarray, homes: int) -> pa.RecordBatch:
-    return _all_columns(_homed(key, start << 16 | size, homes))
+def _clip(rows: np.ndarray, lead: np.ndarray, more: np.ndarray, match: int) -> np.ndarray:
+    """Blanks the bytes outside a segment with ``lead`` bytes before its anchor and ``more`` windows after its first.
 
+    A row holds the bytes from the anchor on, then those before it, then ``lead`` and ``more``.
+    """
+    around = match - GRAM
+    rows[:, :match] *= np.arange(match) < (match - lead + more)[:, None]
+    rows[:, match : match + around] *= np.arange(around) >= (around - lead)[:, None]
+    rows[:, -2], rows[:, -1] = lead, more
+    return rows
 
-def _segment_suffixes(splitters: np.ndarray, buckets: int, match: int):
-    width = -(-(2 * match - GRAM + 2) // 8) * 8
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = _buffers(batch["text"])
-            spans = [np.frombuffer(x, np.uint64) for x in batch["spans"].to_pylist()]
-            row = np.repeat(np.arange(len(batch)), [len(x) for x in spans])
-            span = np.concatenate(spans).astype(np.int64)
-            data = np.r_[data, np.zeros(width, np.uint8)]
-            for at in range(0, len(span), 1 << 17):
-                s, r = span[at : at + (1 << 17)], row[at : at + (1 << 17)]
-                start, lead, more = s >> 17, s >> 9 & 255, s >> 1 & 255
-                size = more + match
-                suffix = np.lib.stride_tricks.sliding_window_view(data, width)[offsets[r] + start].copy()
-                suffix[np.arange(width) >= size[:, None]] = 0
-                # equal suffixes with another length or anchor are other segments
-                suffix[:, -2], suffix[:, -1] = lead, size
-                yield from _suffixes(splitters, buckets, suffix, doc=batch["doc_id"].to_numpy()[r], key=batch["key"].to_numpy()[r], start=start, size=size, mixed=(s & 1).astype(np.uint8))
+def _big_endian(rows: np.ndarray) -> np.ndarray:
+    return rows.view(">u8").astype(np.uint64)
 
-    return of
+
+def _windows(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For segments with so many windows: each window's segment and its number there."""
+    return np.repeat(np.arange(len(count)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
 
 
-def _bucket_columns(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    doc, key, start = (_joined(rows, c, np.int64) for c in ("doc", "owner", "start"))
-    size, mixed = _joined(rows, "size", np.uint16).astype(np.int64), _joined(rows, "mixed", np.uint8)
-    return _joined(rows, "suffix", np.uint8).reshape(len(doc), -1), doc, key, start, size, mixed
+def _parts_of(count: np.ndarray, starts: np.ndarray) -> Iterator[slice]:
+    """Cuts rows that make ``count`` others into parts of about ``_SORTED``, at some of the ``starts``."""
+    before = (np.cumsum(count) - count)[starts] // _SORTED
+    cuts = starts[_starts(before)]
+    return (slice(a, b) for a, b in zip(cuts, np.r_[cuts[1:], len(count)], strict=True))
 
 
-def _sorted_buckets(homes: int):
-    """Repeats among each bucket's suffixes, and the segments that others with their anchor differ from.
+def _shared_segments(buckets: int, match: int):
+    """Segments with a shared anchor, dealt to buckets; repeats found on the way go along.
 
-    Rows with a home are repeats found before and pass through.
+    Each home's shared anchors come before its texts.
     """
+    around = match - GRAM
+    width = -(-(match + around + 2) // 8) * 8
+
+    def dealt(texts: pa.RecordBatch, known: np.ndarray, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+        data, offsets, first, last, anchor, gram, doc = _segments_of(texts["text"], match)
+        bucket, tag = _tags(gram, buckets)
+        tag = bucket << 32 | tag
+        at = np.minimum(np.searchsorted(known, tag), len(known) - 1)
+        some = known[at] == tag
+        first, last, anchor, doc, bucket, single = first[some], last[some], anchor[some], doc[some], bucket[some], hot[at[some]] > 0
+        doc_id, key = texts["doc_id"].to_numpy(), texts["key"].to_numpy()
+        places = np.lib.stride_tricks.sliding_window_view(np.r_[np.zeros(around, np.uint8), data, np.zeros(match, np.uint8)], match + around)
+        count, gone = np.where(single, last - first + 1, 1), []
+        for part in _parts_of(count, np.arange(len(count))):
+            segment, step_in = _windows(count[part])
+            segment += part.start
+            start = first[segment] + step_in
+            more = np.where(single[segment], 0, last[segment] - first[segment])
+            rows = np.zeros((len(segment), width), np.uint8)
+            rows[:, :match], rows[:, match : match + around] = places[anchor[segment], around:], places[anchor[segment], :around]
+            words = _big_endian(_clip(rows, anchor[segment] - start, more, match))
+            content = functools.reduce(lambda h, w: _scramble(h * _MIX[0] + w), words.T)
+            to = np.where(single[segment], (content % np.uint64(buckets)).astype(np.int64), bucket[segment])
+            d = doc[segment]
+            order, run = sorted_runs(words)
+            repeats = _repeats(run, doc_id[d][order])
+            start, size = start - offsets[d], more + match
+            again, own = order[repeats], np.sort(order[~repeats])
+            gone.append((key[d[again]], start[again], size[again]))
+            yield _all_columns(_dealt(to[own], rows=rows[own], docs=doc_id[d[own]], keys=key[d[own]], spans=(start << 32 | size)[own]))
+        if gone:
+            yield _all_columns(_covered(gone, buckets))
+
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            yield from (r.filter(pc.is_valid(r["home"])) for r in rows)
-            rows = [r.filter(pc.is_null(r["home"])) for r in rows]
-            if not sum(map(len, rows)):
-                continue
-            suffix, doc, key, start, size, mixed = _bucket_columns(rows)
-            order, run = sorted_runs(suffix.view(">u8").astype(np.uint64))
-            repeats = _repeats(run, doc[order])
-            gone, own = order[repeats], order[~repeats]
-            yield _covered(key[gone], start[gone], size[gone], homes)
-            own = own[mixed[own] == 1]
-            for at in range(0, len(own), 1 << 13):
-                some = own[at : at + (1 << 13)]
-                columns = {"suffix": suffix, "doc": doc, "key": key, "start": start, "size": size.astype(np.uint16), "mixed": mixed}
-                yield _all_columns(_dealt(np.zeros(len(some), np.int32), **{k: v[some] for k, v in columns.items()}))
+        home, known, hot = None, [], []
+        for rows in (r for batch in batches for r in _by_home(batch)):
+            if rows["home"][0].as_py() != home:
+                home, known, hot = rows["home"][0].as_py(), [], []
+            shared, texts = rows.filter(pc.is_null(rows["text"])), rows.filter(pc.is_valid(rows["text"]))
+            for b, t, h in zip(shared["bucket"].to_pylist(), shared["tags"].to_pylist(), shared["hot"].to_pylist(), strict=True):
+                known.append(b << 32 | np.frombuffer(t, np.uint32).astype(np.int64))
+                hot.append(np.frombuffer(h, np.uint8))
+            if len(texts) and known:
+                tags = np.concatenate(known)
+                order = np.argsort(tags)
+                known, hot = [tags[order]], [np.concatenate(hot)[order]]
+                yield from dealt(texts, known[0], hot[0])
 
     return of
 
 
-def _window_suffixes(splitters: np.ndarray, buckets: int, match: int):
-    """The windows of segments, dealt to their buckets; repeats found on the way go along."""
-    width = -(-match // 8) * 8
+def _by_home(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    cuts = _starts(batch["home"].to_numpy())
+    return (batch.slice(a, b - a) for a, b in zip(cuts, np.r_[cuts[1:], len(batch)], strict=True))
+
 
+def _sorted_buckets(homes: int, match: int):
+    """Repeats among each bucket's segments, and among the windows of differing segments with one anchor."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            suffix, doc, key, start, size, _ = _bucket_columns([row])
-            count = size - match + 1
-            segment = np.repeat(np.arange(len(doc)), count)
-            step_in = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
-            windows = np.zeros((len(segment), width), np.uint8)
-            windows[:, :match] = np.lib.stride_tricks.sliding_window_view(suffix, match, axis=1)[segment, step_in]
-            yield from _suffixes(splitters, buckets, windows, doc=doc[segment], key=key[segment], start=start[segment] + step_in, size=np.full(len(segment), match), mixed=np.zeros(len(segment), np.uint8))
+        for batch in _groups(batches):
+            doc, key, span = (_joined(batch, c, np.int64) for c in ("docs", "keys", "spans"))
+            rows, start = _joined(batch, "rows", np.uint8).reshape(len(doc), -1), span >> 32
+            words = _big_endian(rows)
+            order, run = sorted_runs(words)
+            repeats = _repeats(run, doc[order])
+            again, own, run = order[repeats], order[~repeats], run[~repeats]
+            gone = [(key[again], start[again], (span & 0xFFFFFFFF)[again])]
+            # of one anchor's segments only several contents in several documents have more to compare
+            starts = _starts(*words[own, : GRAM // 8].T)
+            sizes = np.diff(np.r_[starts, len(own)])
+            most = lambda x: np.maximum.reduceat(x, starts)
+            mixed = (most(run) != run[starts]) & (most(doc[own]) != np.minimum.reduceat(doc[own], starts)) & (most(rows[own, -1]) > 0)
+            own = own[np.repeat(mixed, sizes)]
+            count = rows[own, -1].astype(np.int64) + 1
+            for part in _parts_of(count, np.cumsum(sizes[mixed]) - sizes[mixed]):
+                segment, step_in = _windows(count[part])
+                segment = own[part][segment]
+                windows = _clip(rows[segment], rows[segment, -2] - step_in, np.zeros_like(step_in), match)
+                # what surrounds the anchor first, as the anchors are known to be equal
+                order, run = sorted_runs(_big_endian(windows)[:, ::-1])
+                again = order[_repeats(run, doc[segment[order]])]
+                gone.append((key[segment[again]], start[segment[again]] + step_in[again], np.full(len(again), match)))
+            yield _covered(gone, homes)
 
     return of
 
@@ -369,7 +416,7 @@ def _union(spans: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     span = np.sort(np.frombuffer(spans or b"", np.uint64)).astype(np.int64)
     if not len(span):
         return span, span
-    start, end = span >> 16, np.maximum.accumulate((span >> 16) + (span & 0xFFFF))
+    start, end = span >> 32, np.maximum.accumulate((span >> 32) + (span & 0xFFFFFFFF))
     new = np.r_[True, start[1:] > end[:-1]]
     return start[new], end[np.r_[new[1:], True]]
 
@@ -388,46 +435,30 @@ def _key() -> Column:
 
 def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """``key, spans``: for documents of ``docs`` (``doc_id, text``) with bytes to remove, by ``_key()``,
-    a binary of 64-bit ``start << 16 | size``; spans may overlap."""
+    a binary of 64-bit ``start << 32 | size``; spans may overlap."""
     if not 2 * GRAM <= match <= 200:
         raise ValueError(f"match must lie between {2 * GRAM} and 200 bytes")
     spark = docs.sparkSession
     bounded_batches(spark)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_FIRST)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), _key().alias("key"))
-    n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BUCKET_BYTES))
-    ranges = min(buckets, RANGES)
-    place = 1 + F.floor(F.rand(1) * F.length("text")).cast("int")
-    sample = docs.sample(min(1.0, 40 * ranges / max(1, n_docs)), 1).select(F.substring(F.col("text"), place, F.lit(_SPLIT)).alias("s"))
-    found = np.sort(np.array([r.s.encode()[:_SPLIT] for r in sample.collect()], f"S{_SPLIT}"))
-    splitters = np.unique(found[np.arange(1, ranges) * len(found) // ranges]) if len(found) else found
-    buckets = -(-buckets // (len(splitters) + 1)) * (len(splitters) + 1)
-
     parts = PASSES if n_bytes >= ONE_PASS_BYTES else 1
-    passes = [_spans_of_part(docs, match, splitters, buckets, part, parts) for part in range(parts)]
-    spans = step(_by_document(functools.reduce(DataFrame.union, passes), buckets), "repeated-spans")
-    for found in passes:
-        forget(found)
-    return spans
-
-
-def _spans_of_part(docs: DataFrame, match: int, splitters: np.ndarray, buckets: int, part: int, parts: int) -> DataFrame:
-    """``home, keys, spans``: the repeats among windows whose anchor belongs to this part, as a finished step."""
-    anchors = docs.mapInArrow(_anchors(buckets, match, part, parts), "bucket int, gram binary, content binary, key binary, span binary, known binary")
-    repeated = step(
-        anchors.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated(buckets), "home int, keys binary, spans binary"),
-        "repeated-anchors")
-    found = docs.join(_by_document(repeated, buckets), "key")
-    suffixes = step(found.mapInArrow(_segment_suffixes(splitters, buckets, match), _ROW_DDL), "segment-suffixes")
-    forget(repeated)
-    # what is known to repeat goes to any bucket and straight through it
-    by_bucket = lambda rows: rows.withColumn("bucket", F.coalesce("bucket", "home")).repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
-    sorted_ = step(by_bucket(suffixes).mapInArrow(_sorted_buckets(buckets), _ROW_DDL), "sorted-segments")
-    forget(suffixes)
-    windows = sorted_.where("home is null").mapInArrow(_window_suffixes(splitters, buckets, match), _ROW_DDL)
-    last = by_bucket(windows).mapInArrow(_sorted_buckets(buckets), _ROW_DDL)
-    spans = step(sorted_.union(last).where("home is not null").select("home", "keys", "spans"), "spans-of-part")
-    forget(sorted_)
+    docs = docs.withColumn("home", F.pmod("key", F.lit(buckets)).cast("int"))
+
+    anchors = docs.select("home", "text").mapInArrow(_anchors(buckets, match), "bucket int, tags binary, homes binary, docs binary")
+    shared = step(_together(anchors, "bucket", buckets).mapInArrow(_shared, "home int, tags binary, hot binary, bucket int"), "shared-anchors")
+    both = shared.unionByName(docs, allowMissingColumns=True)
+    at_home = lambda part: _together(both.where(F.col("home") % parts == part), "home", buckets, F.col("text").isNotNull())
+    found = [step(at_home(part).mapInArrow(_shared_segments(buckets, match), _ROW_DDL), "repeated-anchors") for part in range(parts)]
+    forget(shared)
+    segments_ = functools.reduce(DataFrame.union, found)
+    in_buckets = lambda part: _together(segments_.where(F.col("bucket") % parts == part), "bucket", buckets)
+    passes = [step(in_buckets(part).mapInArrow(_sorted_buckets(buckets, match), "home int, keys binary, spans binary"), "spans-of-part") for part in range(parts)]
+    repeats = segments_.where("home is not null").select("home", "keys", "spans")
+    spans = step(_by_document(functools.reduce(DataFrame.union, passes, repeats), buckets), "repeated-spans")
+    for finished in found + passes:
+        forget(finished)
     return spans
 
 

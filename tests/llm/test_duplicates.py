@@ -186,3 +186,25 @@ def test_passes_share_the_intermediate_rows_and_give_the_same_spans(spark, monke
         results.append({tuple(r) for r in repeated_passages(_frame(spark, _edited_copies())).collect()})
     assert results[0] == results[1] and sum(sizes[3]) == sum(sizes[1])
     assert len(sizes[3]) == 3 and max(sizes[3]) < 0.6 * sizes[1][0]
+
+
+def test_more_passes_move_no_more_rows(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name):
+        finished = step(df, name)
+        rows[passes] = rows.get(passes, 0) + finished.count()
+        return finished
+
+    monkeypatch.setattr(suffix_dedup, "step", counted)
+    monkeypatch.setattr(suffix_dedup, "ONE_PASS_BYTES", 0)
+    for passes in (1, 4):
+        monkeypatch.setattr(suffix_dedup, "PASSES", passes)
+        suffix_dedup.repeated_spans(_frame(spark, _edited_copies()).select("doc_id", "text"))
+    assert rows[4] < 1.1 * rows[1]
+
+
+def test_a_phrase_in_very_many_documents_is_compared_window_by_window(spark, monkeypatch):
+    want = {tuple(r) for r in repeated_passages(_frame(spark, _one_phrase())).collect()}
+    monkeypatch.setattr(suffix_dedup, "HOT", 5)
+    assert {tuple(r) for r in repeated_passages(_frame(spark, _one_phrase())).collect()} == want
