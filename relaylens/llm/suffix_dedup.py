@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -315,8 +316,8 @@ def _windows(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _parts_of(count: np.ndarray, starts: np.ndarray) -> Iterator[slice]:
     """Cuts rows that make ``count`` others into parts of about ``_SORTED``, at some of the ``starts``."""
     before = (np.cumsum(count) - count)[starts] // _SORTED
-    cuts = starts[_starts(before)]
-    return (slice(a, b) for a, b in zip(cuts, np.r_[cuts[1:], len(count)], strict=True))
+    cuts = starts[_starts(before)].tolist()
+    return (slice(a, b) for a, b in itertools.pairwise([*cuts, len(count)]))
 
 
 def _shared_segments(buckets: int, match: int):
@@ -376,8 +377,8 @@ def _shared_segments(buckets: int, match: int):
 
 
 def _by_home(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    cuts = _starts(batch["home"].to_numpy())
-    return (batch.slice(a, b - a) for a, b in zip(cuts, np.r_[cuts[1:], len(batch)], strict=True))
+    cuts = _starts(batch["home"].to_numpy()).tolist()
+    return (batch.slice(a, b - a) for a, b in itertools.pairwise([*cuts, len(batch)]))
 
 
 def _sorted_buckets(homes: int, match: int):

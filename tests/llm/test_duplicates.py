@@ -208,3 +208,10 @@ def test_a_phrase_in_very_many_documents_is_compared_window_by_window(spark, mon
     want = {tuple(r) for r in repeated_passages(_frame(spark, _one_phrase())).collect()}
     monkeypatch.setattr(suffix_dedup, "HOT", 5)
     assert {tuple(r) for r in repeated_passages(_frame(spark, _one_phrase())).collect()} == want
+
+
+def test_copies_without_differing_surroundings(spark):
+    """Made-up texts: one copied whole, one that shares nothing."""
+    copied, other = string.ascii_letters * 2, string.digits * 9
+    got = {r.doc_id: r.n_removed for r in repeated_passages(_frame(spark, [(1, copied), (2, copied), (3, other)])).collect()}
+    assert got == {1: 0, 2: len(copied), 3: 0}
